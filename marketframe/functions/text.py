@@ -17,8 +17,10 @@ def fixed_decimals(x: Column, places: int, signed: bool = False) -> Column:
     and positive values.
     """
     dec = F.round(x.cast("decimal(38,12)"), places)
-    pattern = f"%{'+' if signed else ''}.{places}f"
-    return F.format_string(pattern, dec)
+    text = dec.cast("string")
+    if signed:
+        text = F.when(dec >= 0, F.concat(F.lit("+"), text)).otherwise(text)
+    return text
 
 
 def price_alert_text(
