@@ -36,7 +36,8 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
     """Rows of ``df`` that survive the cooldown within each key.
 
     ``time_us`` is the candidate time in microseconds; ``order`` breaks ties among equal
-    times (the first is the one that may emit); ``ids`` identify a row uniquely.
+    times (the first is the one that may emit); ``ids`` identify a row uniquely within
+    its key.
     """
     if cooldown_us <= 0:
         return df
@@ -54,4 +55,5 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
         return pdf[keep]
 
     emitted = first.groupBy(*keys).applyInPandas(run, out_schema)
-    return df.join(emitted.select(*ids), ids, "left_semi")
+    on = list(dict.fromkeys(keys + ids))
+    return df.join(emitted.select(*on), on, "left_semi")

@@ -1,0 +1,99 @@
+"""Keyed cooldown state for streaming queries (``applyInPandasWithState``).
+
+Two forms:
+
+* ``watermarked_cooldown`` buffers a key's candidates until the event-time watermark has
+  passed them, then decides them in time order. Since a candidate's fate depends only on
+  earlier candidates, deciding only what lies before the watermark makes the stream's
+  result equal to the batch result however messages were batched or delayed (as long as
+  the delay stays within the watermark delay). State per key: last emitted time and the
+  pending candidates.
+* ``ordered_cooldown`` is for inputs that arrive in time order per key (closed windows
+  staged in close order): state is only the last emitted time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+WATERMARKED_STATE = "last_us long, pending string"
+ORDERED_STATE = "last_us long"
+
+
+def _plain(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return v.item() if hasattr(v, "item") else v
+
+
+def decide(cands: list[list], last: int | None, cooldown_us: int) -> tuple[list[list], int | None]:
+    """Emitted candidates among ``cands`` (sorted [t_us, ...]) and the new last emitted time."""
+    out = []
+    for c in cands:
+        if last is None or c[0] - last >= cooldown_us:
+            out.append(c)
+            last = c[0]
+    return out, last
+
+
+def watermarked_cooldown(key_names: list[str], payload_names: list[str], cooldown_us: int):
+    """State function over rows ``(*keys, _t, _o1, _o2, *payload)``; emits ``(*keys, _t, *payload)``.
+
+    ``_t`` is the candidate time in microseconds, ``_o1``/``_o2`` order equal times.
+    """
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, pending = None, []
+        if state.exists:
+            last_us, text = state.get
+            last = None if last_us is None or pd.isna(last_us) else int(last_us)
+            pending = json.loads(text) if text else []
+        for pdf in pdfs:
+            cols = ["_t", "_o1", "_o2", *payload_names]
+            for rec in pdf[cols].itertuples(index=False, name=None):
+                pending.append([int(rec[0]), int(rec[1]), int(rec[2]), *[_plain(v) for v in rec[3:]]])
+        wm_us = state.getCurrentWatermarkMs() * 1000
+        pending.sort(key=lambda c: (c[0], c[1], c[2]))
+        ready = [c for c in pending if c[0] < wm_us]
+        rest = [c for c in pending if c[0] >= wm_us]
+        emitted, last = decide(ready, last, cooldown_us)
+        if rest:
+            state.update((last, json.dumps(rest)))
+            state.setTimeoutTimestamp(max(rest[0][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        elif last is not None:
+            state.update((last, ""))
+        if emitted:
+            rows = [[*key, c[0], *c[3:]] for c in emitted]
+            yield pd.DataFrame(rows, columns=[*key_names, "_t", *payload_names])
+
+    return fn
+
+
+def ordered_cooldown(key_names: list[str], value_names: list[str], cooldown_us: int, stamp_name: str | None = None):
+    """State function over rows ``(*keys, _t, *values)`` arriving in time order per key."""
+    import time
+
+    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = None
+        if state.exists:
+            (last_us,) = state.get
+            last = None if last_us is None or pd.isna(last_us) else int(last_us)
+        frames = [pdf for pdf in pdfs]
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values("_t", kind="mergesort")
+        cands = [[int(r[0]), *r[1:]] for r in pdf[["_t", *value_names]].itertuples(index=False, name=None)]
+        emitted, last = decide(cands, last, cooldown_us)
+        if last is not None:
+            state.update((last,))
+        if emitted:
+            out = pd.DataFrame([[*key, *c[1:]] for c in emitted], columns=[*key_names, *value_names])
+            if stamp_name:
+                out[stamp_name] = int(time.time() * 1000)
+            yield out
+
+    return fn
