@@ -170,3 +170,43 @@ VALID_RULES_SQL = """
 SELECT rule_idx, COALESCE(source, '*') AS source, symbol, field, operator, threshold, message
 FROM alert_rules WHERE operator IN ('<', '>', '<=', '>=', '==')
 """
+
+
+# ------------------------------------------------------------------ notification outbox
+
+
+def alert_outbox_frame(price_alerts: DataFrame, bursts: DataFrame, chat_id: str | None) -> DataFrame | None:
+    """Chat requests for every price alert and burst; None when there is no destination."""
+    from marketframe.streaming import outbox as ob
+
+    if not chat_id:
+        return None
+    return ob.outbox_rows(price_alerts, "price", ob.price_alert_id(), chat_id).unionByName(
+        ob.outbox_rows(bursts, "burst", ob.burst_alert_id(), chat_id))
+
+
+def run_alert_outbox(spark: SparkSession, root: str, out_root: str, chat_id: str | None) -> int:
+    """Write the outbox for all alerts of the landed stream, once per alert.
+
+    Rows are keyed by (kind, alert_id) and the table is partitioned by kind; a rerun
+    replaces the partitions with identical rows. Without a destination nothing is written.
+    """
+    from marketframe.sources.sinks import write_partitioned
+
+    rows = alert_outbox_frame(price_alert_messages(spark, root), burst_messages(spark, root), chat_id)
+    if rows is None:
+        log.info("outbox: no chat destination, nothing written")
+        return 0
+    write_partitioned(rows.dropDuplicates(["kind", "alert_id"]), out_root, ["kind"], ["alert_id"])
+    return spark.read.parquet(out_root).count()
+
+
+def alert_outbox(spark: SparkSession, root: str, chat_id: str = "market-alerts") -> DataFrame:
+    """Notification requests for every emitted price alert and volatility burst."""
+    from marketframe import schemas
+    from marketframe.sources.sinks import new_run_folder
+
+    out_root = new_run_folder(spark, "alert_outbox")
+    if not run_alert_outbox(spark, root, out_root, chat_id):
+        return spark.createDataFrame([], schemas.OUTBOX)
+    return spark.read.schema(schemas.OUTBOX).parquet(out_root).select(*schemas.OUTBOX.fieldNames())

@@ -20,7 +20,7 @@ from marketframe.operators.bars import (
     valid_bars, with_validity,
 )
 from marketframe.sources import ticks as tick_source
-from marketframe.sources.sinks import new_run_folder, stamp_now, write_partitioned
+from marketframe.sources.sinks import append_records, new_run_folder, stamp_now, write_partitioned
 from marketframe.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -118,18 +118,20 @@ def run_daily_bars(
         dropped = flagged.agg(F.count_if(~F.col("valid")).alias("d")).first()["d"]
         if dropped:
             log.warning("daily bars: %d invalid bars dropped", dropped)
-        completion = stamp_now(day_completion(flagged))
-        y, m, d = (F.lpad(f(F.col("trade_date")).cast("string"), n, "0")
-                   for f, n in ((F.year, 4), (F.month, 2), (F.dayofmonth, 2)))
-        write_partitioned(completion.withColumn("year", y).withColumn("month", m).withColumn("day", d),
-                          done_root, ["year", "month", "day"])
+        # Completion records form an append-only log (one small file per run); readers
+        # take the newest record of each day, so a rerun supersedes the earlier record.
+        append_records(stamp_now(day_completion(flagged)), done_root)
     finally:
         flagged.unpersist()
     return {"bars": bars_root, "completed": done_root, "dropped": int(dropped or 0)}
 
 
 def read_completion(spark: SparkSession, done_root: str) -> DataFrame:
-    return spark.read.parquet(done_root).select(*[f.name for f in schemas.COMPLETION.fields])
+    """The newest completion record of every archive day."""
+    log_rows = spark.read.schema(schemas.COMPLETION).parquet(done_root)
+    latest = log_rows.groupBy("trade_date").agg(F.max_by(F.struct(*[c for c in log_rows.columns]),
+                                                         F.col("completed_at")).alias("r"))
+    return latest.select("r.*")
 
 
 # ---------------------------------------------------------------- queries over a data folder
