@@ -67,6 +67,8 @@ def _key(row):
 def assert_same(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9) -> None:
     """Same rows (as a bag), columns matched by name, floats within tolerance."""
     got = spark_df.toPandas() if hasattr(spark_df, "toPandas") else spark_df
+    if hasattr(expected, "toPandas"):
+        expected = expected.toPandas()
     cols = list(got.columns)
     assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
     g = sorted(rows_of(got, cols), key=_key)
