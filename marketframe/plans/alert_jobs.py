@@ -210,3 +210,16 @@ def alert_outbox(spark: SparkSession, root: str, chat_id: str = "market-alerts")
     if not run_alert_outbox(spark, root, out_root, chat_id):
         return spark.createDataFrame([], schemas.OUTBOX)
     return spark.read.schema(schemas.OUTBOX).parquet(out_root).select(*schemas.OUTBOX.fieldNames())
+
+
+def dropped_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Alert rules refused at validation, with why: the operator is not one of the five."""
+    return rl.dropped_rules(rules_table(spark, root)).select(
+        F.col("rule_idx").cast("long"), "source", "symbol", "field", "operator", "threshold", "message",
+        F.lit("invalid_operator").alias("reason"))
+
+
+DROPPED_RULES_SQL = """
+SELECT rule_idx, source, symbol, field, operator, threshold, message, 'invalid_operator' AS reason
+FROM alert_rules WHERE operator IS NULL OR operator NOT IN ('<', '>', '<=', '>=', '==')
+"""

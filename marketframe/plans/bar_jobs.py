@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketframe import schemas
 from marketframe.functions.dates import label_date, resolve_date
 from marketframe.operators.bars import (
-    BAR_COLUMNS, bar_quality as bar_quality_counts, clean_bar_prices, day_completion, ohlcv_bars,
+    BAR_COLUMNS, bar_is_valid, bar_quality as bar_quality_counts, clean_bar_prices, day_completion, ohlcv_bars,
     valid_bars, with_validity,
 )
 from marketframe.sources import ticks as tick_source
@@ -254,3 +254,39 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.symbol = v.symbol AND d.exchange = v.e
 UNION ALL
 SELECT *, 'ticks' AS source FROM d
 """
+
+
+def vendor_bar_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of bought history: per asset class and year, distinct vendor bars, the bars
+    each validity check rejects (a bar can fail several), and the bars kept."""
+    vb = vendor_bars_frame(spark, root).dropDuplicates(["symbol", "exchange", "time"])
+    o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+    fails = {
+        "high_below_low": ~F.coalesce(h >= lo, F.lit(False)),
+        "high_below_open_close": ~F.coalesce(h >= F.greatest(o, c), F.lit(False)),
+        "low_above_open_close": ~F.coalesce(lo <= F.least(o, c), F.lit(False)),
+        "bad_volume": ~F.coalesce(v >= 0, F.lit(False)),
+    }
+    valid = bar_is_valid(o, h, lo, c, v)
+    return vb.groupBy("asset_class", "year").agg(
+        F.count(F.lit(1)).alias("bars"),
+        *[F.count_if(cond).alias(name) for name, cond in fails.items()],
+        F.count_if(valid).alias("kept"),
+    )
+
+
+VENDOR_BAR_QUALITY_SQL = """
+WITH v AS (
+  SELECT DISTINCT symbol, exchange, asset_class, year, time,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS o, CASE WHEN isnan(high) THEN NULL ELSE high END AS h,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS l, CASE WHEN isnan(close) THEN NULL ELSE close END AS c,
+         volume AS vol
+  FROM vendor_bars)
+SELECT asset_class, year, count(*) AS bars,
+  count(*) FILTER (WHERE NOT COALESCE(h >= l, false)) AS high_below_low,
+  count(*) FILTER (WHERE NOT COALESCE(h >= greatest(o, c), false)) AS high_below_open_close,
+  count(*) FILTER (WHERE NOT COALESCE(l <= least(o, c), false)) AS low_above_open_close,
+  count(*) FILTER (WHERE NOT COALESCE(vol >= 0, false)) AS bad_volume,
+  count(*) FILTER (WHERE COALESCE(h >= l AND h >= greatest(o, c) AND l <= least(o, c) AND vol >= 0, false)) AS kept
+FROM v GROUP BY ALL
+"""

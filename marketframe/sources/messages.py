@@ -27,8 +27,10 @@ TICK_COLUMNS = ["msg_id", "arrived_at", "symbol", "source", "asset_class", "even
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
+    # The parse sits behind a one-element explode: filters on its fields cannot be pushed
+    # below a generator, so each message is parsed once instead of once per predicate.
     env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return messages.withColumn("_env", env)
+    return messages.select("*", F.explode(F.array(env)).alias("_env"))
 
 
 def _reason() -> Column:

@@ -30,6 +30,8 @@ CASES = [
     (screen_jobs.threshold_screen, screen_jobs.THRESHOLD_SCREEN_SQL),
     (screen_jobs.screen_memberships, screen_jobs.SCREEN_MEMBERSHIPS_SQL),
     (alert_jobs.valid_rules, alert_jobs.VALID_RULES_SQL),
+    (alert_jobs.dropped_rules, alert_jobs.DROPPED_RULES_SQL),
+    (bar_jobs.vendor_bar_quality, bar_jobs.VENDOR_BAR_QUALITY_SQL),
 ]
 
 
