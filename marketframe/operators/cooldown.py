@@ -1,13 +1,19 @@
 """Per-key cooldown: emit a candidate unless an earlier *emitted* one is too close.
 
 The rule is a recurrence on the last emitted row, so it cannot be written with lag,
-session windows or fixed buckets. The batch form works in two steps:
+session windows or fixed buckets alone. The batch form is exact and never sends one key
+to one task:
 
 1. Candidates of one key sharing a timestamp can emit at most one row (the first in
-   order), so they are reduced to that row first, with partial aggregation before the
-   shuffle. This bounds a key's work by its distinct timestamps, not its row count.
-2. The reduced candidates of each key are folded in time order in one grouped pandas
-   pass: keep a candidate when no emitted one lies less than the cooldown before it.
+   order), so they are reduced to that row, with partial aggregation before the shuffle.
+2. Time is cut into chunks of ``chunk_buckets`` cooldown widths. Each (key, chunk) is
+   summarised in parallel: an incoming "last emitted" time only matters through which of
+   the chunk's first-cooldown-width candidates it lets through first, so the chunk maps
+   every incoming state to one of a few outgoing states (the last emission on that path).
+3. Per key, the chunk summaries — one small row per chunk, as many as the key's time
+   span allows, not as many as it has rows — are chained in time order to find each
+   chunk's true incoming state.
+4. Each (key, chunk) replays its fold from that state in parallel and emits its rows.
 
 A cooldown of zero or less suppresses nothing, and no fold is run at all.
 """
@@ -18,7 +24,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+DEFAULT_CHUNK_BUCKETS = 1024
 
 
 def fold_emitted(times: np.ndarray, cooldown: int, last: int | None = None) -> np.ndarray:
@@ -31,8 +39,38 @@ def fold_emitted(times: np.ndarray, cooldown: int, last: int | None = None) -> n
     return keep
 
 
+def _last_on_path(times: np.ndarray, cooldown: int) -> np.ndarray:
+    """For each candidate j: the last candidate on the greedy path that emits j first."""
+    n = len(times)
+    nxt = np.searchsorted(times, times + cooldown, side="left")
+    last = np.arange(n)
+    for j in range(n - 1, -1, -1):
+        if nxt[j] < n:
+            last[j] = last[nxt[j]]
+    return last
+
+
+def chunk_summary(times: np.ndarray, start: int, cooldown: int) -> tuple[list[int], list[int | None]]:
+    """How a chunk starting at ``start`` maps an incoming last-emitted time to an outgoing one.
+
+    Only candidates in the chunk's first cooldown width can be held back by an incoming
+    emission. Incoming ``e`` selects class ``entry_class(bounds, e)``: class i < head means
+    candidate i emits first, class ``head`` means the first candidate after that width
+    does. ``outs[class]`` is the last time emitted in the chunk on that path.
+    """
+    head = int(np.searchsorted(times, start + cooldown, side="left"))
+    last = _last_on_path(times, cooldown)
+    bounds = [int(t) - cooldown for t in times[:head]]
+    outs = [int(times[last[f]]) if f < len(times) else None for f in range(head + 1)]
+    return bounds, outs
+
+
+def entry_class(bounds, e: int | None) -> int:
+    return 0 if e is None else int(np.searchsorted(np.asarray(bounds, dtype=np.int64), e, side="left"))
+
+
 def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str], ids: list[str],
-             cooldown_us: int) -> DataFrame:
+             cooldown_us: int, chunk_buckets: int = DEFAULT_CHUNK_BUCKETS) -> DataFrame:
     """Rows of ``df`` that survive the cooldown within each key.
 
     ``time_us`` is the candidate time in microseconds; ``order`` breaks ties among equal
@@ -41,19 +79,58 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
     """
     if cooldown_us <= 0:
         return df
+    span = cooldown_us * max(2, int(chunk_buckets))
     cand = df.select(*keys, time_us.alias("_t"), *dict.fromkeys(order + ids))
     rank = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *ids)
-    first = cand.groupBy(*keys, "_t").agg(F.min(rank).alias("_f")).select(
-        *keys, "_t", *[F.col(f"_f.{c}").alias(c) for c in ids])
+    first = (
+        cand.groupBy(*keys, "_t").agg(F.min(rank).alias("_f"))
+        .select(*keys, "_t", F.floor(F.col("_t") / F.lit(span)).cast("long").alias("_chunk"),
+                *[F.col(f"_f.{c}").alias(c) for c in ids])
+    )
     key_fields = [f for f in first.schema.fields if f.name in keys]
     id_fields = [f for f in first.schema.fields if f.name in ids]
+    longs = ArrayType(LongType())
+
+    summary_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_bounds", longs),
+                                              StructField("_outs", longs)])
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        times = np.sort(pdf["_t"].to_numpy(dtype="int64"))
+        chunk = int(pdf["_chunk"].iloc[0])
+        bounds, outs = chunk_summary(times, chunk * span, cooldown_us)
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update(_chunk=chunk, _bounds=bounds, _outs=outs)
+        return pd.DataFrame([row])
+
+    summaries = first.groupBy(*keys, "_chunk").applyInPandas(summarise, summary_schema)
+
+    incoming_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_in", LongType())])
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="mergesort")
+        e, ins = None, []
+        for bounds, outs in zip(pdf["_bounds"], pdf["_outs"]):
+            ins.append(e)
+            out = list(outs)[entry_class(list(bounds), e)]
+            if out is not None and not pd.isna(out):
+                e = int(out)
+        res = pdf[[*keys, "_chunk"]].copy()
+        res["_in"] = pd.array(ins, dtype="Int64")
+        return res
+
+    incoming = summaries.groupBy(*keys).applyInPandas(chain, incoming_schema)
+
     out_schema = StructType(key_fields + [StructField("_t", LongType(), True)] + id_fields)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_t", kind="mergesort")
-        keep = fold_emitted(pdf["_t"].to_numpy(dtype="int64"), cooldown_us)
-        return pdf[keep]
+        start = pdf["_in"].iloc[0]
+        keep = fold_emitted(pdf["_t"].to_numpy(dtype="int64"), cooldown_us, None if pd.isna(start) else int(start))
+        return pdf.loc[keep, [*keys, "_t", *ids]]
 
-    emitted = first.groupBy(*keys).applyInPandas(run, out_schema)
+    emitted = (
+        first.join(incoming, [*keys, "_chunk"], "inner")
+        .groupBy(*keys, "_chunk").applyInPandas(run, out_schema)
+    )
     on = list(dict.fromkeys(keys + ids))
     return df.join(emitted.select(*on), on, "left_semi")

@@ -154,3 +154,26 @@ def test_outbox_requests(spark, small):
     assert len({(r.kind, r.alert_id) for r in rows}) == len(rows)
     for r in rows[:20]:
         assert json.loads(r.request) == {"chat_id": "desk", "text": r.text, "parse_mode": "Markdown"}
+
+
+@pytest.mark.parametrize("chunk_buckets", [2, 3, 7, 1024])
+def test_chunked_cooldown_equals_sequential_fold(spark, chunk_buckets):
+    import numpy as np
+
+    rng = np.random.default_rng(chunk_buckets)
+    rows, expected = [], set()
+    for key, (n, span) in enumerate([(400, 4000), (300, 900), (50, 100000), (1, 10)]):
+        times = np.sort(rng.integers(0, span, n))
+        # dense bursts, exact repeats and gaps of exactly the cooldown
+        times = np.sort(np.concatenate([times, times[: n // 10], times[: n // 20] + 30]))
+        for i, t in enumerate(times.tolist()):
+            rows.append((f"k{key}", int(t), i))
+        uniq = sorted(set(times.tolist()))
+        keep = fold_emitted(np.array(uniq), 30)
+        for t, k in zip(uniq, keep):
+            if k:
+                first = min(i for i, x in enumerate(times.tolist()) if x == t)
+                expected.add((f"k{key}", t, first))
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    got = {(r.k, r.t, r.id) for r in cooldown(df, ["k"], F.col("t"), ["id"], ["id"], 30, chunk_buckets).collect()}
+    assert got == expected
