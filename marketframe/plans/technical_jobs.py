@@ -97,11 +97,17 @@ def macd_series(spark: SparkSession, root: str) -> DataFrame:
     return ind.macd(df, ["symbol"]).select("symbol", "exchange", "time", "close", "macd", "macd_signal", "macd_hist")
 
 
-def bar_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """All ten indicator columns for every valid daily bar."""
+def bar_indicators_frame(spark: SparkSession, root: str) -> DataFrame:
+    """All ten indicator columns for every valid daily bar, computed without writing."""
     return ind.indicators(series_bars(spark, root)).select(*INDICATOR_FIELDS)
 
 
+def bar_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Write the indicator table of every valid daily bar (partitioned by the bar's day)
+    and return it."""
+    return run_bar_indicators(spark, root, new_run_folder(spark, "bar_indicators"))
+
+
 def bar_indicators_by_exchange(spark: SparkSession, root: str) -> DataFrame:
     """All ten indicators with one series per symbol and exchange."""
     out = ind.indicators(series_bars(spark, root), ["symbol", "exchange"])

@@ -93,3 +93,10 @@ def test_resumed_series_equals_full(spark):
     tj.run_technical_snapshot(spark, bars, cut, f"{folder}/snap", store)
     inc = tj.run_technical_incremental(spark, bars, day, f"{folder}/snap", store).orderBy("symbol").collect()
     assert full == inc
+
+
+def test_indicator_job_writes_what_it_computes(spark, small):
+    from marketframe.plans import technical_jobs as tj
+    from oracle import assert_same
+
+    assert_same(tj.bar_indicators(spark, small), tj.bar_indicators_frame(spark, small), rel=0, abs_=0)

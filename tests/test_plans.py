@@ -36,6 +36,6 @@ def test_frame_indicators_share_one_sort(spark, small):
 
 
 def test_ema_pass_reuses_the_window_partitioning(spark, small):
-    text = plan(technical_jobs.bar_indicators(spark, small))
+    text = plan(technical_jobs.bar_indicators_frame(spark, small))
     assert "FlatMapGroupsInPandas" in text
     assert _series_exchanges(text) == 1
