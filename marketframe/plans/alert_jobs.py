@@ -19,7 +19,7 @@ from marketframe.operators import rules as rl
 from marketframe.operators import volatility as vol
 from marketframe.operators.cooldown import cooldown
 from marketframe.sources import messages as msg
-from marketframe.sources.tables import read_table
+from marketframe.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,7 @@ BURST_COLUMNS = ["symbol", "std_dev", "mean_price", "price_count", "window_start
 
 
 def tick_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tick_messages").select("msg_id", "arrived_at", "value")
+    return spread(read_table(spark, root, "tick_messages").select("msg_id", "arrived_at", "value"))
 
 
 def rules_table(spark: SparkSession, root: str) -> DataFrame:

@@ -30,3 +30,19 @@ def read_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     reader = spark.read.option("basePath", path) if fmt != "parquet" else spark.read
     source = AVRO_FORMAT if fmt == "avro" else fmt
     return reader.format(source).load(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Rebalance an under-split scan before CPU-heavy row work (JSON decoding, regexes).
+
+    A landed table that arrives as one large file (one row group) scans as a single
+    task; spreading it over the cluster's cores costs one shuffle of the raw rows. An
+    archive already split into at least as many partitions as there are cores is left
+    as it is, so at scale this adds nothing. Streams are never touched.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
