@@ -21,13 +21,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_files(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read an archive in ``fmt`` ("parquet", "avro" or any Spark source name).
 
     Partition directories below ``path`` become columns through partition discovery,
-    so filters on them prune whole directories.
+    so filters on them prune whole directories. With ``schema`` the declared types win,
+    so zero-padded labels such as ``month=03`` stay text.
     """
-    reader = spark.read.option("basePath", path) if fmt != "parquet" else spark.read
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
     source = AVRO_FORMAT if fmt == "avro" else fmt
     return reader.format(source).load(path)
 

@@ -12,6 +12,11 @@ from marketframe.functions.numbers import nan_to_null
 from marketframe.sources.tables import read_files
 
 TICK_COLUMNS = ["time", "symbol", "exchange", "asset_class", "price", "volume"]
+# Declared archive schema; the last five columns may come from partition directories.
+TICK_ARCHIVE_SCHEMA = (
+    "time timestamp, exchange string, price double, volume long, "
+    "asset_class string, symbol string, year string, month string, day string"
+)
 LABEL_COLUMNS = ["year", "month", "day"]
 
 
@@ -55,7 +60,7 @@ def scan_ticks(
 
     Every row is kept (repeats included); ``first``/``last`` bound the archive day.
     """
-    ticks = between_days(typed_ticks(read_files(spark, path, fmt)), first, last)
+    ticks = between_days(typed_ticks(read_files(spark, path, fmt, TICK_ARCHIVE_SCHEMA)), first, last)
     return ticks.withColumn("trade_date", label_date(F.col("year"), F.col("month"), F.col("day")))
 
 

@@ -104,3 +104,19 @@ def test_scan_ticks_date_bounds(spark, small):
     got = bar_jobs.scan_ticks(spark, small, "2025-02-01", "2025-02-28")
     bounds = got.agg(F.min("trade_date"), F.max("trade_date")).first()
     assert bounds[0] >= dt.date(2025, 2, 1) and bounds[1] <= dt.date(2025, 2, 28)
+
+
+def test_partitioned_avro_archive_gives_the_same_bars(spark, small):
+    from marketframe.sources.tables import AVRO_FORMAT
+    from marketframe.sources.ticks import scan_ticks
+
+    folder = new_run_folder(spark, "avro_archive")
+    # one archive week, laid out as asset_class/symbol/year/month/day folders
+    first, last = dt.date(2025, 3, 3), dt.date(2025, 3, 9)
+    raw = spark.read.parquet(f"{small}/ticks.parquet").where("year = '2025' AND month = '03' AND day <= '09' AND day >= '03'")
+    (raw.write.partitionBy("asset_class", "symbol", "year", "month", "day").format(AVRO_FORMAT).save(folder))
+    from_avro = bar_jobs.daily_bars_frame(scan_ticks(spark, folder, fmt="avro"))
+    from_parquet = bar_jobs.daily_bars_frame(bar_jobs._ticks(spark, small, first, last))
+    assert sorted(from_avro.collect()) == sorted(from_parquet.collect())
+    one_day = scan_ticks(spark, folder, dt.date(2025, 3, 7), dt.date(2025, 3, 7), fmt="avro")
+    assert one_day.select("month").distinct().collect() == [("03",)]
