@@ -100,3 +100,30 @@ def test_indicator_job_writes_what_it_computes(spark, small):
     from oracle import assert_same
 
     assert_same(tj.bar_indicators(spark, small), tj.bar_indicators_frame(spark, small), rel=0, abs_=0)
+
+
+def test_incremental_without_new_bars_equals_full(spark):
+    from marketframe.plans import technical_jobs as tj
+    from marketframe.sources.history import HistoryStore
+    from marketframe.sources.sinks import new_run_folder
+
+    bars = series(spark, [50 + (i % 7) * 0.25 for i in range(230)])
+    folder = new_run_folder(spark, "test_no_new")
+    store = HistoryStore(spark, f"{folder}/history")
+    day = (DAY0 + dt.timedelta(days=229)).date()
+    full = tj.run_technical_snapshot(spark, bars, day, f"{folder}/snap", store).collect()
+    again = tj.run_technical_incremental(spark, bars, day, f"{folder}/snap", store).collect()
+    assert full == again
+    assert store.load().bars.count() == 200
+
+
+def test_absent_history_means_full_run(spark):
+    from marketframe.plans import technical_jobs as tj
+    from marketframe.sources.history import HistoryStore
+    from marketframe.sources.sinks import new_run_folder
+
+    bars = series(spark, [10.0 + i for i in range(40)])
+    folder = new_run_folder(spark, "test_absent")
+    day = (DAY0 + dt.timedelta(days=39)).date()
+    got = tj.run_technical_incremental(spark, bars, day, f"{folder}/snap", HistoryStore(spark, f"{folder}/h")).collect()
+    assert got == tj.run_technical_snapshot(spark, bars, day, f"{folder}/snap2").collect()

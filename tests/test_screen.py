@@ -77,3 +77,27 @@ def test_year_cells(spark, text, expected):
     rows = TYPICAL[:1] + [("Ratio Year Id", [text])]
     r = record(spark, rows)
     assert r.year == (expected if expected > 0 else 0)
+
+
+def _folder(spark, tmp, sheets_rows, thresholds):
+    sheet(spark, "AAA", sheets_rows).write.parquet(f"{tmp}/ratio_sheets.parquet")
+    spark.createDataFrame([("weekly", "AAA", None), ("weekly", "aaa", None)],
+                          "list_name string, symbol string, added_at timestamp").write.parquet(f"{tmp}/watchlist.parquet")
+    spark.createDataFrame(thresholds, "threshold_id long, screen string, field string, op string, value double") \
+        .write.parquet(f"{tmp}/screen_thresholds.parquet")
+
+
+def test_weekly_screen_replaces_and_clears_its_week(spark, tmp_path):
+    from marketframe.plans import screen_jobs
+    from marketframe.sources.sinks import new_run_folder
+
+    out = new_run_folder(spark, "weekly")
+    passing, failing = str(tmp_path / "a"), str(tmp_path / "b")
+    _folder(spark, passing, TYPICAL, [(1, "default", "pe_ratio", "<=", 20.0)])
+    _folder(spark, failing, TYPICAL, [(1, "default", "pe_ratio", ">", 20.0)])
+    res = screen_jobs.run_weekly_screen(spark, passing, out, "2024-12-30")
+    assert (res["year"], res["week"], res["funnel"]) == ("2025", "01", {0: 1, 1: 1})
+    assert [r.symbol for r in spark.read.parquet(out).collect()] == ["AAA"]
+    res = screen_jobs.run_weekly_screen(spark, failing, out, "2024-12-31")
+    assert res["funnel"] == {0: 1, 1: 0}
+    assert spark.read.parquet(out).where("year = 2025 AND week = 1").count() == 0
