@@ -49,3 +49,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def scan_bars(spark: SparkSession, bars_root: str, day=None) -> DataFrame:
+    """Read a written daily-bar table: all history, or one archive day.
+
+    The day filter is on the partition labels only, so just that day's folders are read.
+    """
+    from marketframe import schemas
+    from marketframe.functions.dates import date_labels, resolve_date
+
+    bars = spark.read.schema(schemas.BARS).parquet(bars_root)
+    if day is not None:
+        y, m, d = date_labels(resolve_date(day))
+        bars = bars.where((bars.year == y) & (bars.month == m) & (bars.day == d))
+    return bars.select(*schemas.BARS.fieldNames())

@@ -95,11 +95,13 @@ def alert_stream(ticks: DataFrame, rules: DataFrame, cooldown_ms: int = 300_000,
 
 def run_price_alerts(spark: SparkSession, ticks: DataFrame, rules: DataFrame, out_root: str, checkpoint_root: str,
                      chat_id: str | None = None, cooldown_ms: int = 300_000, time_col: str = "event_time",
-                     watermark_delay: str = DEFAULT_WATERMARK_DELAY, available_now: bool = True):
+                     watermark_delay: str = DEFAULT_WATERMARK_DELAY, available_now: bool = True,
+                     console: bool = False):
     """Start the alert and quarantine queries; with ``available_now`` run them to the end of the input.
 
     Writes ``<out_root>/alerts``, ``<out_root>/outbox`` (when ``chat_id`` is given) and
-    ``<out_root>/quarantine``. Returns the started queries.
+    ``<out_root>/quarantine``; with ``console`` each alert's text is also printed.
+    Returns the started queries.
     """
     frozen = validated_rules(spark, rules)
     alerts = alert_stream(ticks, frozen, cooldown_ms, time_col, watermark_delay)
@@ -122,7 +124,18 @@ def run_price_alerts(spark: SparkSession, ticks: DataFrame, rules: DataFrame, ou
         .option("checkpointLocation", f"{checkpoint_root}/quarantine").trigger(**trigger)
         .start(f"{out_root}/quarantine")
     )
-    return [q_alerts, q_bad]
+    started = [q_alerts, q_bad]
+    if console:
+        started.append(console_sink(alerts.select("text"), f"{checkpoint_root}/console", trigger))
+    return started
+
+
+def console_sink(texts: DataFrame, checkpoint: str, trigger: dict):
+    """Print each alert as it is emitted (for operators watching a terminal)."""
+    return (
+        texts.writeStream.format("console").option("truncate", "false").outputMode("append")
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    )
 
 
 def read_alerts(spark: SparkSession, out_root: str, time_col: str = "event_time") -> DataFrame:

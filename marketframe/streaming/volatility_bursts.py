@@ -23,7 +23,7 @@ from marketframe.operators import volatility as vol
 from marketframe.sources import messages as msg
 from marketframe.streaming import outbox as ob
 from marketframe.streaming.cooldown_state import ORDERED_STATE, ordered_cooldown
-from marketframe.streaming.price_alerts import DEFAULT_WATERMARK_DELAY
+from marketframe.streaming.price_alerts import DEFAULT_WATERMARK_DELAY, console_sink
 
 STAGED = StructType([
     StructField("symbol", schemas.S, True), StructField("std_dev", schemas.D, True),
@@ -59,7 +59,7 @@ def burst_stream(staged: DataFrame, cooldown_ms: int = vol.BURST_COOLDOWN_MS) ->
 def run_volatility_bursts(spark: SparkSession, ticks: DataFrame, out_root: str, checkpoint_root: str,
                           chat_id: str | None = None, time_col: str = "event_time",
                           watermark_delay: str = DEFAULT_WATERMARK_DELAY, cooldown_ms: int = vol.BURST_COOLDOWN_MS,
-                          available_now: bool = True) -> None:
+                          available_now: bool = True, console: bool = False) -> list:
     """Run both queries; with ``available_now`` each runs to the end of its input in turn.
 
     Writes ``<out_root>/staged`` (gated windows), ``<out_root>/bursts`` and, with a
@@ -87,9 +87,14 @@ def run_volatility_bursts(spark: SparkSession, ticks: DataFrame, out_root: str,
         burst_stream(staged, cooldown_ms).writeStream.foreachBatch(sink).outputMode("append")
         .option("checkpointLocation", f"{checkpoint_root}/cooldown").trigger(**trigger).start()
     )
+    started = [q1, q2]
+    if console:
+        started.append(console_sink(burst_stream(staged, cooldown_ms).select("text"),
+                                    f"{checkpoint_root}/console", trigger))
     if available_now:
-        q2.awaitTermination()
-    return [q1, q2]
+        for q in started[1:]:
+            q.awaitTermination()
+    return started
 
 
 def read_bursts(spark: SparkSession, out_root: str) -> DataFrame:

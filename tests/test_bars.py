@@ -120,3 +120,14 @@ def test_partitioned_avro_archive_gives_the_same_bars(spark, small):
     assert sorted(from_avro.collect()) == sorted(from_parquet.collect())
     one_day = scan_ticks(spark, folder, dt.date(2025, 3, 7), dt.date(2025, 3, 7), fmt="avro")
     assert one_day.select("month").distinct().collect() == [("03",)]
+
+
+def test_scan_bars_whole_or_one_day(spark, small):
+    from marketframe.sources.tables import scan_bars
+
+    out = new_run_folder(spark, "scan_bars")
+    bar_jobs.run_daily_bars(spark, f"{small}/ticks.parquet", out)
+    every = scan_bars(spark, f"{out}/bars")
+    one = scan_bars(spark, f"{out}/bars", "2025-03-07")
+    assert every.count() == bar_jobs.daily_bars_frame(bar_jobs._ticks(spark, small)).count()
+    assert one.count() == every.where("year = '2025' AND month = '03' AND day = '07'").count() > 0
