@@ -133,4 +133,4 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
         .groupBy(*keys, "_chunk").applyInPandas(run, out_schema)
     )
     on = list(dict.fromkeys(keys + ids))
-    return df.join(emitted.select(*on), on, "left_semi")
+    return df.join(emitted.select(*on), on, "left_semi").select(*df.columns)

@@ -152,7 +152,7 @@ def cooled_bursts(bursts: DataFrame, cooldown_ms: int = vol.BURST_COOLDOWN_MS) -
 def burst_cooldown_batch(spark: SparkSession, root: str, cooldown_ms: int = vol.BURST_COOLDOWN_MS,
                          time_col: str = "event_time") -> DataFrame:
     """Bursts that survive the per-symbol cooldown."""
-    return cooled_bursts(burst_candidates(spark, root, time_col=time_col), cooldown_ms)
+    return cooled_bursts(burst_candidates(spark, root, time_col=time_col), cooldown_ms).select(*BURST_COLUMNS)
 
 
 def with_burst_text(bursts: DataFrame) -> DataFrame:

@@ -228,7 +228,7 @@ def combined_history_frame(vendor: DataFrame, derived: DataFrame) -> DataFrame:
     keys = ["symbol", "exchange", "time"]
     derived = derived.withColumn("source", F.lit("ticks"))
     older = vendor.join(derived.select(*keys), keys, "left_anti").withColumn("source", F.lit("vendor"))
-    return older.unionByName(derived)
+    return older.unionByName(derived).select(*BAR_COLUMNS, "source")
 
 
 def combined_bar_history(spark: SparkSession, root: str) -> DataFrame:
