@@ -370,3 +370,109 @@ BOLLINGER_SERIES_SQL = _bind(BOLLINGER_SERIES_SQL, _daily_bars_sql())
 RSI_SERIES_SQL = _bind(RSI_SERIES_SQL, _daily_bars_sql())
 EMA_SERIES_SQL = _bind(EMA_SERIES_SQL, _daily_bars_sql())
 MACD_SERIES_SQL = _bind(MACD_SERIES_SQL, _daily_bars_sql())
+
+
+def _indicator_sql(bars_sql: str, keys: str = "symbol", order: str = "time, exchange") -> str:
+    """All ten indicators in DuckDB SQL over ``bars_sql``, one series per ``keys``."""
+    names = [k.strip() for k in keys.split(",")]
+    on = " AND ".join(f"s.{k} = r.{k}" for k in names)
+    on_q = " AND ".join(f"m.{k} = q.{k}" for k in names)
+    return f"""
+WITH RECURSIVE s AS (
+  SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS n FROM ({bars_sql})),
+w AS (
+  SELECT *,
+    avg(close) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 19 PRECEDING) AS a20,
+    avg(close) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 49 PRECEDING) AS a50,
+    avg(close) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 199 PRECEDING) AS a200,
+    stddev_pop(close) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 19 PRECEDING) AS sd20,
+    COALESCE(greatest(close - lag(close) OVER (PARTITION BY {keys} ORDER BY {order}), 0), 0) AS gain,
+    COALESCE(greatest(lag(close) OVER (PARTITION BY {keys} ORDER BY {order}) - close, 0), 0) AS loss
+  FROM s),
+g AS (
+  SELECT *, avg(gain) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 13 PRECEDING) AS ag,
+            avg(loss) OVER (PARTITION BY {keys} ORDER BY {order} ROWS 13 PRECEDING) AS al
+  FROM w),
+r AS (
+  SELECT {keys}, n, close AS e12, close AS e26 FROM s WHERE n = 1
+  UNION ALL
+  SELECT {', '.join('s.' + k.strip() for k in keys.split(','))}, s.n,
+    CASE WHEN s.close IS NULL THEN r.e12 WHEN r.e12 IS NULL THEN s.close ELSE r.e12 + (2.0 / 13) * (s.close - r.e12) END,
+    CASE WHEN s.close IS NULL THEN r.e26 WHEN r.e26 IS NULL THEN s.close ELSE r.e26 + (2.0 / 27) * (s.close - r.e26) END
+  FROM r JOIN s ON {on} AND s.n = r.n + 1),
+m AS (SELECT *, e12 - e26 AS line FROM r),
+q AS (
+  SELECT {keys}, n, line AS sg FROM m WHERE n = 1
+  UNION ALL
+  SELECT {', '.join('m.' + k.strip() for k in keys.split(','))}, m.n,
+    CASE WHEN m.line IS NULL THEN q.sg WHEN q.sg IS NULL THEN m.line ELSE q.sg + (2.0 / 10) * (m.line - q.sg) END
+  FROM q JOIN m ON {on_q} AND m.n = q.n + 1)
+SELECT g.*, m.e12, m.e26, m.line, q.sg,
+  CASE WHEN g.n >= 20 THEN a20 END AS sma20, CASE WHEN g.n >= 50 THEN a50 END AS sma50,
+  CASE WHEN g.n >= 200 THEN a200 END AS sma200,
+  CASE WHEN g.n >= 20 THEN a20 END AS bb_mid, CASE WHEN g.n >= 20 THEN a20 + 2 * sd20 END AS bb_upper,
+  CASE WHEN g.n >= 20 THEN a20 - 2 * sd20 END AS bb_lower,
+  CASE WHEN g.n >= 14 THEN CASE WHEN al = 0 THEN 100.0 ELSE 100 - 100 / (1 + ag / al) END END AS rsi14,
+  CASE WHEN g.n >= 26 THEN line END AS macd, CASE WHEN g.n >= 26 THEN sg END AS macd_signal,
+  CASE WHEN g.n >= 26 THEN line - sg END AS macd_hist
+FROM g JOIN m USING ({keys}, n) JOIN q USING ({keys}, n)
+"""
+
+
+_IND_COLS = ("symbol, exchange, asset_class, time, open, high, low, close, volume, sma20, sma50, sma200, "
+             "bb_mid, bb_upper, bb_lower, rsi14, macd, macd_signal, macd_hist")
+_LAST_DAY_SQL = "(SELECT max(make_date(year::INT, month::INT, day::INT)) FROM ticks)"
+_CUT = "DATE '2025-06-30'"
+
+
+def _until_sql(day_sql: str) -> str:
+    return f"SELECT * FROM ({_daily_bars_sql()}) WHERE time < ({day_sql} + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC'"
+
+
+BAR_INDICATORS_SQL = f"SELECT {_IND_COLS} FROM ({_indicator_sql(_daily_bars_sql())})"
+
+BAR_INDICATORS_BY_EXCHANGE_SQL = (
+    "SELECT symbol, exchange, asset_class, time, close, sma20, sma50, sma200, bb_mid, bb_upper, bb_lower, rsi14, "
+    f"macd, macd_signal, macd_hist FROM ({_indicator_sql(_daily_bars_sql(), 'symbol, exchange', 'time')})"
+)
+
+TECHNICAL_SNAPSHOT_SQL = f"""
+SELECT {_IND_COLS},
+  strftime({_LAST_DAY_SQL}, '%Y') AS year, strftime({_LAST_DAY_SQL}, '%m') AS month, strftime({_LAST_DAY_SQL}, '%d') AS day
+FROM ({_indicator_sql(_until_sql(_LAST_DAY_SQL))})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
+"""
+
+INDICATOR_STATE_SQL = f"""
+SELECT symbol, time AS last_time, exchange AS last_exchange, n::BIGINT AS n, e12 AS ema12, e26 AS ema26, sg AS signal9
+FROM ({_indicator_sql(_until_sql(_LAST_DAY_SQL))})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
+"""
+
+TRAILING_HISTORY_SQL = f"""
+SELECT symbol, exchange, asset_class, time, open, high, low, close, volume, n_from_end::INT AS n_from_end FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) AS n_from_end
+  FROM ({_until_sql(_LAST_DAY_SQL)})) WHERE n_from_end <= 200
+"""
+
+HIGH_WATER_MARK_SQL = f"""
+SELECT symbol, max(time) AS mark, count(*) AS bars FROM ({_until_sql(_CUT)}) GROUP BY symbol
+"""
+
+NEW_BARS_AFTER_MARK_SQL = f"""
+WITH m AS ({HIGH_WATER_MARK_SQL})
+SELECT b.symbol, b.exchange, b.asset_class, b.time, b.open, b.high, b.low, b.close, b.volume
+FROM ({_until_sql(_LAST_DAY_SQL)}) b LEFT JOIN m USING (symbol)
+WHERE m.mark IS NULL OR b.time > m.mark
+"""
+
+
+def _vendor_combined_sql() -> str:
+    from marketframe.plans.bar_jobs import COMBINED_BAR_HISTORY_SQL
+    return COMBINED_BAR_HISTORY_SQL
+
+
+VENDOR_INDICATORS_SNAPSHOT_SQL = f"""
+SELECT {_IND_COLS}, source FROM ({_indicator_sql(_vendor_combined_sql())})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
+"""

@@ -24,6 +24,15 @@ CASES = [
     (technical_jobs.rsi_series, technical_jobs.RSI_SERIES_SQL),
     (technical_jobs.ema_series, technical_jobs.EMA_SERIES_SQL),
     (technical_jobs.macd_series, technical_jobs.MACD_SERIES_SQL),
+    (technical_jobs.bar_indicators, technical_jobs.BAR_INDICATORS_SQL),
+    (technical_jobs.bar_indicators_by_exchange, technical_jobs.BAR_INDICATORS_BY_EXCHANGE_SQL),
+    (technical_jobs.technical_snapshot, technical_jobs.TECHNICAL_SNAPSHOT_SQL),
+    (technical_jobs.technical_incremental, technical_jobs.TECHNICAL_SNAPSHOT_SQL),
+    (technical_jobs.indicator_state, technical_jobs.INDICATOR_STATE_SQL),
+    (technical_jobs.trailing_history, technical_jobs.TRAILING_HISTORY_SQL),
+    (technical_jobs.high_water_mark, technical_jobs.HIGH_WATER_MARK_SQL),
+    (technical_jobs.new_bars_after_mark, technical_jobs.NEW_BARS_AFTER_MARK_SQL),
+    (technical_jobs.vendor_indicators_snapshot, technical_jobs.VENDOR_INDICATORS_SNAPSHOT_SQL),
     (screen_jobs.sheet_cells, screen_jobs.SHEET_CELLS_SQL),
     (screen_jobs.latest_period, screen_jobs.LATEST_PERIOD_SQL),
     (screen_jobs.latest_metrics, screen_jobs.LATEST_METRICS_SQL),
