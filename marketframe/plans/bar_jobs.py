@@ -290,3 +290,8 @@ SELECT asset_class, year, count(*) AS bars,
   count(*) FILTER (WHERE COALESCE(h >= l AND h >= greatest(o, c) AND l <= least(o, c) AND vol >= 0, false)) AS kept
 FROM v GROUP BY ALL
 """
+
+DAILY_BARS_FOR_DATE_SQL = f"""
+SELECT * FROM ({DAILY_BARS_SQL})
+WHERE make_date(year::INT, month::INT, day::INT) = CAST(now() AT TIME ZONE 'UTC' AS DATE)
+"""

@@ -120,3 +120,9 @@ def iso_week_keys(spark: SparkSession, root: str) -> DataFrame:
     days = archive_days(_ticks(spark, root))
     week_year, week = week_keys(F.col("trade_date"))
     return days.select("trade_date", week_year.alias("week_year"), week.alias("week"))
+
+
+DAILY_DIGEST_SQL = f"""
+SELECT * FROM ({DIGEST_ALL_DAYS_SQL})
+WHERE make_date(year::INT, month::INT, day::INT) = CAST(now() AT TIME ZONE 'UTC' AS DATE)
+"""

@@ -174,3 +174,28 @@ WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.screen = s.screen AND NOT {_PASS_SQL.r
 THRESHOLD_SCREEN_SQL = f"""
 SELECT symbol, pe_ratio, pb_ratio, roe, de_ratio, current_ratio FROM ({SCREEN_MEMBERSHIPS_SQL}) WHERE screen = 'default'
 """
+
+SCREEN_FUNNEL_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+k AS (SELECT row_number() OVER (ORDER BY threshold_id) AS step, * FROM (
+        SELECT threshold_id, field, COALESCE(op, '<=') AS op, value FROM screen_thresholds
+        WHERE screen = 'default' AND field IN ('pe_ratio', 'pb_ratio', 'roe', 'de_ratio', 'current_ratio')
+          AND COALESCE(op, '<=') IN ('<', '<=', '>', '>=', '==') AND value IS NOT NULL)),
+f AS (SELECT r.symbol, k.step, {_PASS_SQL.replace('x', _FIELD_SQL)} AS ok FROM r, k),
+first_fail AS (SELECT r.symbol, COALESCE(min(f.step) FILTER (WHERE NOT f.ok), 1000000) AS fails_at
+               FROM r LEFT JOIN f USING (symbol) GROUP BY r.symbol)
+SELECT 0 AS step, NULL::VARCHAR AS criterion, (SELECT count(*) FROM r) AS remaining
+UNION ALL
+SELECT k.step::INT, k.field || ' ' || k.op || ' ' || k.value::VARCHAR,
+       (SELECT count(*) FROM first_fail WHERE fails_at > k.step)
+FROM k
+"""
+
+WEEKLY_SCREEN_SQL = f"""
+WITH r AS ({_RECORDS_SQL}), k AS ({_CRITERIA_SQL}),
+w AS (SELECT DISTINCT symbol FROM watchlist WHERE list_name = 'weekly')
+SELECT r.symbol, r.pe_ratio, r.pb_ratio, r.roe, r.de_ratio, r.current_ratio,
+       lpad(CAST(isoyear(current_date) AS VARCHAR), 4, '0') AS year, lpad(CAST(week(current_date) AS VARCHAR), 2, '0') AS week
+FROM r JOIN w USING (symbol)
+WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.screen = 'default' AND NOT {_PASS_SQL.replace('x', _FIELD_SQL)})
+"""

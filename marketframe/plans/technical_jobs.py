@@ -476,3 +476,15 @@ VENDOR_INDICATORS_SNAPSHOT_SQL = f"""
 SELECT {_IND_COLS}, source FROM ({_indicator_sql(_vendor_combined_sql())})
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
 """
+
+TECHNICAL_INCREMENTAL_TRAILING_SQL = f"""
+WITH hist AS (
+  SELECT * EXCLUDE (k) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) AS k FROM ({_until_sql(_CUT)}))
+  WHERE k <= 200),
+later AS (SELECT * FROM ({_until_sql(_LAST_DAY_SQL)}) WHERE time >= ({_CUT} + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC')
+SELECT {_IND_COLS},
+  strftime({_LAST_DAY_SQL}, '%Y') AS year, strftime({_LAST_DAY_SQL}, '%m') AS month, strftime({_LAST_DAY_SQL}, '%d') AS day
+FROM ({_indicator_sql("SELECT * FROM hist UNION ALL SELECT * FROM later")})
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
+"""

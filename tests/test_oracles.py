@@ -33,6 +33,11 @@ CASES = [
     (technical_jobs.high_water_mark, technical_jobs.HIGH_WATER_MARK_SQL),
     (technical_jobs.new_bars_after_mark, technical_jobs.NEW_BARS_AFTER_MARK_SQL),
     (technical_jobs.vendor_indicators_snapshot, technical_jobs.VENDOR_INDICATORS_SNAPSHOT_SQL),
+    (technical_jobs.technical_incremental_trailing, technical_jobs.TECHNICAL_INCREMENTAL_TRAILING_SQL),
+    (screen_jobs.screen_funnel, screen_jobs.SCREEN_FUNNEL_SQL),
+    (screen_jobs.weekly_screen, screen_jobs.WEEKLY_SCREEN_SQL),
+    (bar_jobs.daily_bars_for_date, bar_jobs.DAILY_BARS_FOR_DATE_SQL),
+    (digest_jobs.daily_digest, digest_jobs.DAILY_DIGEST_SQL),
     (screen_jobs.sheet_cells, screen_jobs.SHEET_CELLS_SQL),
     (screen_jobs.latest_period, screen_jobs.LATEST_PERIOD_SQL),
     (screen_jobs.latest_metrics, screen_jobs.LATEST_METRICS_SQL),
