@@ -19,10 +19,15 @@ def window_stats(ticks: DataFrame, time_col: str = "event_time", size_s: int = W
     aggregates are combined map-side, so a hot symbol does not concentrate raw ticks.
     """
     win = F.window(F.col(time_col), f"{size_s} seconds", f"{slide_s} seconds")
+    # The mean is an exact decimal sum over the count, so it does not depend on the order
+    # in which partial sums meet (batch and stream agree even on rounding ties); a sum
+    # or a price beyond decimal range falls back to the floating mean.
+    dec = F.col("price").try_cast("decimal(38,10)")
+    exact_mean = F.when(F.count(dec) == F.count("price"), (F.try_sum(dec) / F.count("price")).cast("double"))
     return (
         ticks.where(F.col("price").isNotNull())
         .groupBy("symbol", win.alias("window"))
-        .agg(F.count("price").alias("price_count"), F.avg("price").alias("mean_price"),
+        .agg(F.count("price").alias("price_count"), F.coalesce(exact_mean, F.avg("price")).alias("mean_price"),
              F.stddev_pop("price").alias("_sd"))
         .select(
             "symbol", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
