@@ -107,51 +107,51 @@ def _fold(values, alpha: float, seed: float | None, start: int, out: list) -> fl
     return e
 
 
-def _ema_frame(pdf: pd.DataFrame, order: list[str], spans: tuple[int, int, int], names: tuple[str, str, str],
-               macd_mode: bool) -> pd.DataFrame:
+def _ema_frame(pdf: pd.DataFrame, order: list[str], spans: tuple[int, ...], names: tuple[str, ...]) -> pd.DataFrame:
+    """EMAs of close, in ``pdf``'s series order; with three spans the third is the EMA of
+    the difference of the first two (the MACD signal)."""
     pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
     closes = pdf["close"].astype("float64").tolist()
     size = len(closes)
-    fast, slow, sig = ([math.nan] * size for _ in range(3))
-    start, seeds = 0, (None, None, None)
+    outs = [[math.nan] * size for _ in spans]
+    start, seeds = 0, [None] * len(spans)
     if FOLDED in pdf.columns and size and pdf[FOLDED].any():
-        folded = pdf[FOLDED].fillna(False).astype(bool).to_numpy()
-        start = int(folded.sum())
+        start = int(pdf[FOLDED].fillna(False).astype(bool).sum())
         first = pdf.iloc[0]
-        seeds = tuple(None if pd.isna(first[c]) else float(first[c]) for c in (SEED_FAST, SEED_SLOW, SEED_SIGNAL))
-        fast[start - 1], slow[start - 1], sig[start - 1] = (math.nan if s is None else s for s in seeds)
-    a = [2.0 / (s + 1.0) for s in spans]
-    _fold(closes, a[0], seeds[0], start, fast)
-    if macd_mode:
-        _fold(closes, a[1], seeds[1], start, slow)
-        line = [f - s for f, s in zip(fast, slow)]
-        _fold(line, a[2], seeds[2], start, sig)
-        pdf[names[0]], pdf[names[1]], pdf[names[2]] = fast, slow, sig
-    else:
-        pdf[names[0]] = fast
+        stored = (SEED_FAST, SEED_SLOW, SEED_SIGNAL)[: len(spans)]
+        seeds = [None if pd.isna(first[c]) else float(first[c]) for c in stored]
+        for out, seed in zip(outs, seeds):
+            out[start - 1] = math.nan if seed is None else seed
+    alphas = [2.0 / (s + 1.0) for s in spans]
+    _fold(closes, alphas[0], seeds[0], start, outs[0])
+    if len(spans) == 3:
+        _fold(closes, alphas[1], seeds[1], start, outs[1])
+        line = [f - s for f, s in zip(outs[0], outs[1])]
+        _fold(line, alphas[2], seeds[2], start, outs[2])
+    for name, out in zip(names, outs):
+        pdf[name] = out
     return pdf
 
 
-def _with_emas(df: DataFrame, keys: list[str], spans, names, macd_mode: bool) -> DataFrame:
+def _with_emas(df: DataFrame, keys: list[str], spans: tuple[int, ...], names: tuple[str, ...]) -> DataFrame:
     order = series_order(keys)
-    added = [n for n in (names if macd_mode else names[:1])]
-    schema = StructType(df.schema.fields + [StructField(n, DoubleType(), True) for n in added])
+    schema = StructType(df.schema.fields + [StructField(n, DoubleType(), True) for n in names])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _ema_frame(pdf, order, spans, names, macd_mode)
+        return _ema_frame(pdf, order, spans, names)
 
     return df.groupBy(*keys).applyInPandas(run, schema)
 
 
 def ema(df: DataFrame, keys: list[str], span: int = 12, name: str = "ema") -> DataFrame:
     """EMA(span) of close seeded by the first non-null close; never masked."""
-    return _with_emas(df, keys, (span, span, span), (name, "_unused1", "_unused2"), macd_mode=False)
+    return _with_emas(df, keys, (span,), (name,))
 
 
 def macd_state(df: DataFrame, keys: list[str], fast: int = MACD_FAST, slow: int = MACD_SLOW,
                signal: int = MACD_SIGNAL) -> DataFrame:
     """Unmasked running EMA(fast), EMA(slow) of close and EMA(signal) of their difference."""
-    return _with_emas(df, keys, (fast, slow, signal), ("ema_fast", "ema_slow", "signal"), macd_mode=True)
+    return _with_emas(df, keys, (fast, slow, signal), ("ema_fast", "ema_slow", "signal"))
 
 
 def macd(df: DataFrame, keys: list[str], fast: int = MACD_FAST, slow: int = MACD_SLOW,
