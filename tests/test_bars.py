@@ -131,3 +131,14 @@ def test_scan_bars_whole_or_one_day(spark, small):
     one = scan_bars(spark, f"{out}/bars", "2025-03-07")
     assert every.count() == bar_jobs.daily_bars_frame(bar_jobs._ticks(spark, small)).count()
     assert one.count() == every.where("year = '2025' AND month = '03' AND day = '07'").count() > 0
+
+
+def test_launcher_runs_a_day(spark, small):
+    from marketframe.__main__ import _parser, run
+
+    out = new_run_folder(spark, "launcher")
+    res = run(_parser().parse_args(["daily-bars", "--data", small, "--out", out, "--date", "2025-03-07"]), spark)
+    got = bar_jobs.read_bars(spark, res["bars"])
+    assert got.count() > 0 and {r.day for r in got.select("day").distinct().collect()} == {"07"}
+    res = run(_parser().parse_args(["digest", "--data", small, "--out", out + "/digest", "--date", "2030-01-01"]), spark)
+    assert res["rows"] == 0
