@@ -177,3 +177,8 @@ def test_chunked_cooldown_equals_sequential_fold(spark, chunk_buckets):
     df = spark.createDataFrame(rows, "k string, t long, id long")
     got = {(r.k, r.t, r.id) for r in cooldown(df, ["k"], F.col("t"), ["id"], ["id"], 30, chunk_buckets).collect()}
     assert got == expected
+
+
+def test_outbox_needs_a_destination(spark, small):
+    assert alert_jobs.alert_outbox(spark, small, chat_id=None).count() == 0
+    assert alert_jobs.alert_outbox_frame(spark.range(0), spark.range(0), None) is None
