@@ -62,7 +62,20 @@ def chunk_summary(times: np.ndarray, start: int, cooldown: int) -> tuple[list[in
     last = _last_on_path(times, cooldown)
     bounds = [int(t) - cooldown for t in times[:head]]
     outs = [int(times[last[f]]) if f < len(times) else None for f in range(head + 1)]
-    return bounds, outs
+    # Paths that meet end alike: neighbouring classes with the same outcome are one class,
+    # so a summary keeps one entry per distinct outcome, not per candidate.
+    kept_bounds, kept_outs = [], []
+    for i, out in enumerate(outs):
+        if kept_outs and kept_outs[-1] == out:
+            if i < head:
+                kept_bounds[-1] = bounds[i]
+            else:
+                kept_bounds.pop()
+            continue
+        kept_outs.append(out)
+        if i < head:
+            kept_bounds.append(bounds[i])
+    return kept_bounds, kept_outs
 
 
 def entry_class(bounds, e: int | None) -> int:

@@ -182,3 +182,18 @@ def test_chunked_cooldown_equals_sequential_fold(spark, chunk_buckets):
 def test_outbox_needs_a_destination(spark, small):
     assert alert_jobs.alert_outbox(spark, small, chat_id=None).count() == 0
     assert alert_jobs.alert_outbox_frame(spark.range(0), spark.range(0), None) is None
+
+
+def test_chunk_summary_maps_every_incoming_state():
+    import numpy as np
+
+    from marketframe.operators.cooldown import chunk_summary, entry_class
+
+    rng = np.random.default_rng(7)
+    for _ in range(500):
+        times = np.unique(rng.integers(0, 200, rng.integers(1, 60)))
+        bounds, outs = chunk_summary(times, 0, 30)
+        assert len(bounds) == len(outs) - 1
+        for e in [None, *range(-35, 0)]:
+            emitted = times[fold_emitted(times, 30, e)]
+            assert outs[entry_class(bounds, e)] == (int(emitted[-1]) if len(emitted) else None)
