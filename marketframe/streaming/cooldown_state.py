@@ -58,6 +58,9 @@ def watermarked_cooldown(key_names: list[str], payload_names: list[str], cooldow
                 pending.append([int(rec[0]), int(rec[1]), int(rec[2]), *[_plain(v) for v in rec[3:]]])
         wm_us = state.getCurrentWatermarkMs() * 1000
         pending.sort(key=lambda c: (c[0], c[1], c[2]))
+        # Of candidates sharing a time only the first in order can ever emit; the rest
+        # are dropped from state as they arrive.
+        pending = [c for i, c in enumerate(pending) if i == 0 or c[0] != pending[i - 1][0]]
         ready = [c for c in pending if c[0] < wm_us]
         rest = [c for c in pending if c[0] >= wm_us]
         emitted, last = decide(ready, last, cooldown_us)
