@@ -20,7 +20,9 @@ from marketframe import schemas
 from marketframe.functions.dates import date_labels, resolve_date
 from marketframe.operators import indicators as ind
 from marketframe.operators.series import after_marks, high_water_marks, latest_per_key, trailing_rows
-from marketframe.plans.bar_jobs import _ticks, combined_history_frame, daily_bars_frame, valid_vendor_bars
+from marketframe.plans.bar_jobs import (
+    COMBINED_BAR_HISTORY_SQL, DAILY_BARS_SQL, _ticks, combined_history_frame, daily_bars_frame, valid_vendor_bars,
+)
 from marketframe.sources.history import HistoryStore
 from marketframe.sources.sinks import new_run_folder, write_partitioned
 from marketframe.sources.ticks import archive_days
@@ -360,16 +362,11 @@ def _bind(template: str, bars_sql: str) -> str:
     return template.format(series=series, ema=_EMA_SQL.format(series=series))
 
 
-def _daily_bars_sql() -> str:
-    from marketframe.plans.bar_jobs import DAILY_BARS_SQL
-    return DAILY_BARS_SQL
-
-
-SMA_SERIES_SQL = _bind(SMA_SERIES_SQL, _daily_bars_sql())
-BOLLINGER_SERIES_SQL = _bind(BOLLINGER_SERIES_SQL, _daily_bars_sql())
-RSI_SERIES_SQL = _bind(RSI_SERIES_SQL, _daily_bars_sql())
-EMA_SERIES_SQL = _bind(EMA_SERIES_SQL, _daily_bars_sql())
-MACD_SERIES_SQL = _bind(MACD_SERIES_SQL, _daily_bars_sql())
+SMA_SERIES_SQL = _bind(SMA_SERIES_SQL, DAILY_BARS_SQL)
+BOLLINGER_SERIES_SQL = _bind(BOLLINGER_SERIES_SQL, DAILY_BARS_SQL)
+RSI_SERIES_SQL = _bind(RSI_SERIES_SQL, DAILY_BARS_SQL)
+EMA_SERIES_SQL = _bind(EMA_SERIES_SQL, DAILY_BARS_SQL)
+MACD_SERIES_SQL = _bind(MACD_SERIES_SQL, DAILY_BARS_SQL)
 
 
 def _indicator_sql(bars_sql: str, keys: str = "symbol", order: str = "time, exchange") -> str:
@@ -426,14 +423,14 @@ _CUT = "DATE '2025-06-30'"
 
 
 def _until_sql(day_sql: str) -> str:
-    return f"SELECT * FROM ({_daily_bars_sql()}) WHERE time < ({day_sql} + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC'"
+    return f"SELECT * FROM ({DAILY_BARS_SQL}) WHERE time < ({day_sql} + INTERVAL 1 DAY)::TIMESTAMP AT TIME ZONE 'UTC'"
 
 
-BAR_INDICATORS_SQL = f"SELECT {_IND_COLS} FROM ({_indicator_sql(_daily_bars_sql())})"
+BAR_INDICATORS_SQL = f"SELECT {_IND_COLS} FROM ({_indicator_sql(DAILY_BARS_SQL)})"
 
 BAR_INDICATORS_BY_EXCHANGE_SQL = (
     "SELECT symbol, exchange, asset_class, time, close, sma20, sma50, sma200, bb_mid, bb_upper, bb_lower, rsi14, "
-    f"macd, macd_signal, macd_hist FROM ({_indicator_sql(_daily_bars_sql(), 'symbol, exchange', 'time')})"
+    f"macd, macd_signal, macd_hist FROM ({_indicator_sql(DAILY_BARS_SQL, 'symbol, exchange', 'time')})"
 )
 
 TECHNICAL_SNAPSHOT_SQL = f"""
@@ -467,13 +464,8 @@ WHERE m.mark IS NULL OR b.time > m.mark
 """
 
 
-def _vendor_combined_sql() -> str:
-    from marketframe.plans.bar_jobs import COMBINED_BAR_HISTORY_SQL
-    return COMBINED_BAR_HISTORY_SQL
-
-
 VENDOR_INDICATORS_SNAPSHOT_SQL = f"""
-SELECT {_IND_COLS}, source FROM ({_indicator_sql(_vendor_combined_sql())})
+SELECT {_IND_COLS}, source FROM ({_indicator_sql(COMBINED_BAR_HISTORY_SQL)})
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time DESC, exchange DESC) = 1
 """
 

@@ -15,6 +15,7 @@ Two forms:
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 
 import pandas as pd
@@ -78,7 +79,6 @@ def watermarked_cooldown(key_names: list[str], payload_names: list[str], cooldow
 
 def ordered_cooldown(key_names: list[str], value_names: list[str], cooldown_us: int, stamp_name: str | None = None):
     """State function over rows ``(*keys, _t, *values)`` arriving in time order per key."""
-    import time
 
     def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last = None

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ def test_rule_matching(spark, broadcast):
 
 def test_fold_emitted_gaps():
     times = [0, 200, 299, 300, 599, 601, 900, 901]
-    keep = fold_emitted(__import__("numpy").array(times), 300)
+    keep = fold_emitted(np.array(times), 300)
     assert [t for t, k in zip(times, keep) if k] == [0, 300, 601, 901]
 
 
