@@ -211,9 +211,13 @@ def technical_incremental(spark: SparkSession, root: str, cut=DEFAULT_CUT, run_d
     cut_day, day = resolve_date(cut), _run_date(spark, root, run_date)
     folder = new_run_folder(spark, "technical_incremental")
     store = HistoryStore(spark, f"{folder}/history")
-    bars = series_bars(spark, root)
-    run_technical_snapshot(spark, bars, cut_day, f"{folder}/snapshot", store)
-    return run_technical_incremental(spark, bars, day, f"{folder}/snapshot", store)
+    # Both runs read the same bars; derive them from the ticks once.
+    bars = series_bars(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run_technical_snapshot(spark, bars, cut_day, f"{folder}/snapshot", store)
+        return run_technical_incremental(spark, bars, day, f"{folder}/snapshot", store)
+    finally:
+        bars.unpersist()
 
 
 def technical_incremental_trailing(spark: SparkSession, root: str, cut=DEFAULT_CUT, run_date=None) -> DataFrame:
