@@ -142,3 +142,39 @@ def test_launcher_runs_a_day(spark, small):
     assert got.count() > 0 and {r.day for r in got.select("day").distinct().collect()} == {"07"}
     res = run(_parser().parse_args(["digest", "--data", small, "--out", out + "/digest", "--date", "2030-01-01"]), spark)
     assert res["rows"] == 0
+
+
+def test_bars_match_a_pandas_statement_on_random_ticks(spark):
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    from marketframe.sources.ticks import typed_ticks
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for _ in range(600):
+        price = float(rng.choice([1.0, 2.0, 3.0, 2.5, np.nan])) if rng.random() < 0.9 else None
+        volume = int(rng.integers(-2, 5)) if rng.random() < 0.9 else None
+        rows.append((dt.datetime(2025, 3, 7, 2, 0, int(rng.integers(0, 4)), tzinfo=UTC), f"S{rng.integers(0, 5)}", "E",
+                     "stock", price, volume, "2025", "03", f"0{rng.integers(1, 4)}"))
+    got = {(r.symbol, r.day): r for r in ohlcv_bars(typed_ticks(_ticks(spark, rows))).collect()}
+    pdf = pd.DataFrame(rows, columns=["time", "symbol", "exchange", "asset_class", "price", "volume", "y", "m", "day"])
+    for (sym, day), g in pdf.groupby(["symbol", "day"]):
+        clean = [None if p is None or p != p else p for p in g["price"]]
+        key = [(t, -math.inf if p is None else p, p) for t, p in zip(g["time"], clean)]
+        want_open, want_close = min(key)[2], max(key)[2]
+        prices = [p for p in clean if p is not None]
+        vols = [v for v in g["volume"] if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        bar = got[(sym, day)]
+        assert (bar.open, bar.close) == (want_open, want_close)
+        assert (bar.high, bar.low) == ((max(prices), min(prices)) if prices else (None, None))
+        assert bar.volume == (int(sum(vols)) if vols else None)
+
+
+def test_repartitioning_changes_no_bar(spark, small):
+    ticks = bar_jobs._ticks(spark, small)
+    once = sorted(bar_jobs.daily_bars_frame(ticks).collect())
+    shuffled = sorted(bar_jobs.daily_bars_frame(ticks.repartition(13, "price")).collect())
+    assert once == shuffled
