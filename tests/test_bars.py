@@ -178,3 +178,27 @@ def test_repartitioning_changes_no_bar(spark, small):
     once = sorted(bar_jobs.daily_bars_frame(ticks).collect())
     shuffled = sorted(bar_jobs.daily_bars_frame(ticks.repartition(13, "price")).collect())
     assert once == shuffled
+
+
+def test_rerun_of_one_day_leaves_other_days_files_alone(spark, small):
+    import os
+
+    out = new_run_folder(spark, "untouched")
+    ticks = f"{small}/ticks.parquet"
+    bar_jobs.run_daily_bars(spark, ticks, out)
+
+    def files():
+        found = {}
+        for base, _, names in os.walk(f"{out}/bars"):
+            for n in names:
+                if n.endswith(".parquet"):
+                    p = os.path.join(base, n)
+                    found[p] = os.stat(p).st_mtime_ns
+        return found
+
+    before = files()
+    bar_jobs.run_daily_bars(spark, ticks, out, dt.date(2025, 3, 7), dt.date(2025, 3, 7))
+    after = files()
+    others = {p: m for p, m in before.items() if "day=07" not in p or "month=03" not in p}
+    assert all(after.get(p) == m for p, m in others.items())
+    assert any("month=03" in p and "day=07" in p and p not in before for p in after)
