@@ -39,3 +39,10 @@ def test_ema_pass_reuses_the_window_partitioning(spark, small):
     text = plan(technical_jobs.bar_indicators_frame(spark, small))
     assert "FlatMapGroupsInPandas" in text
     assert _series_exchanges(text) == 1
+
+
+def test_each_message_is_parsed_once(spark, small):
+    from marketframe.plans import alert_jobs
+
+    text = plan(alert_jobs.rule_hits(spark, small))
+    assert text.count("from_json(StructField(event_type") == 1
