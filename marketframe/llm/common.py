@@ -23,9 +23,13 @@ def remainder(key: str, divisor: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor
 
 
-def labelled_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, picked by a hash of ``key``, so that reruns pick the same."""
-    return rows.orderBy(F.xxhash64(key), key).limit(limit)
+def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """All rows, or about ``size`` of them if there are more.
+
+    A hash of ``key`` picks them, so reruns pick the same, and no row is moved.
+    """
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def numbers(count: int) -> Column:

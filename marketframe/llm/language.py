@@ -14,27 +14,30 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import durable, labelled_sample
+from marketframe.llm.common import durable, bounded_sample
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMO = 200_000
-_LONGEST = 4
+_LONGEST = 3
 
 
+@lru_cache(100_000)
 def script(letter: str) -> str:
     """A letter's script, such as LATIN or CYRILLIC: the first word of its Unicode name."""
     return unicodedata.name(letter, "OTHER").split()[0]
 
 
 def ngrams(word: str) -> list[str]:
-    """Letter n-grams of a word with its ends marked, one to four characters long."""
+    """Letter n-grams of a word with its ends marked, one to three characters long."""
     marked = f" {word} "
     return [marked[i:i + n] for n in range(1, _LONGEST + 1) for i in range(len(marked) - n + 1) if marked[i:i + n] != " "]
 
@@ -54,14 +57,14 @@ class LanguageModel:
 
 
 def fit_languages(rows: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                  sample: int = 20_000, least_share: float = 2e-6) -> LanguageModel:
-    """Fit on at most ``sample`` rows whose ``lang`` is not null.
+                  sample: int = 10_000, least_share: float = 2e-6) -> LanguageModel:
+    """Fit on the rows, about ``sample`` of them at most, whose ``lang`` is not null.
 
     An n-gram is kept if it makes up ``least_share`` of some language's, which bounds the
     model's size whatever the input. A language uses a script that has a thousandth of its
     letters.
     """
-    picked = labelled_sample(rows.where(F.col(lang).isNotNull()).select(key, text, lang), key, sample)
+    picked = bounded_sample(rows.where(F.col(lang).isNotNull()).select(key, text, lang), key, sample)
     counts = durable(
         picked.select(text, lang).mapInArrow(_tally, "kind string, language string, feature string, n long")
         .groupBy("kind", "language", "feature").agg(F.sum("n").alias("n"))
@@ -99,24 +102,48 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class WordScorer(dict):
-    """Numbers words; ``table`` has each word's scores, the best language's being 0."""
+    """Numbers words as they come; ``table`` has a row of scores for each."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.table = model, []
+        self.model = model
+        # The last row stands for no n-gram at all.
+        self.grams = np.vstack([model.scores, np.zeros((1, len(model.languages)), np.float32)])
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.new: list[str] = []
+        self.rows = np.zeros((0, len(self.model.languages)), np.float32)
 
     def __missing__(self, word: str) -> int:
-        model = self.model
-        rows = [model.grams[g] for g in ngrams(word) if g in model.grams]
-        # Each letter is in n-grams of every length, so the sum counts it that often.
-        score = model.scores[rows].sum(0) / _LONGEST
-        none = np.zeros(len(model.languages), bool)
-        able = np.logical_or.reduce([model.scripts.get(script(c), none) for c in set(word)])
-        if able.any():
-            score = np.where(able, score, score.min() - 50)
-        self[word] = len(self.table)
-        self.table.append(score - score.max())
-        return self[word]
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+    def unable(self, word: str) -> np.ndarray:
+        """Languages that use none of the word's scripts, unless that rules out all."""
+        none = np.zeros(len(self.model.languages), bool)
+        able = np.logical_or.reduce([self.model.scripts.get(x, none) for x in {script(c) for c in word}])
+        return ~able if able.any() else none
+
+    def table(self) -> np.ndarray:
+        """Scores of all numbered words, the best language's being 0."""
+        if self.new:
+            get, last = self.model.grams.get, len(self.grams) - 1
+            found = [[last, *(get(g, last) for g in ngrams(word))] for word in self.new]
+            starts = np.cumsum([0, *map(len, found[:-1])])
+            # Each letter is in n-grams of every length, so the sum counts it that often.
+            scores = np.add.reduceat(self.grams[list(chain.from_iterable(found))], starts) / _LONGEST
+            ruled_out: dict[frozenset[str], np.ndarray] = {}
+            kinds = [frozenset(map(script, word)) for word in self.new]
+            for kind, word in zip(kinds, self.new):
+                if kind not in ruled_out:
+                    ruled_out[kind] = self.unable(word)
+            scores = np.where(np.array([ruled_out[kind] for kind in kinds]), scores.min(1, keepdims=True) - 50, scores)
+            self.rows = np.vstack([self.rows, scores - scores.max(1, keepdims=True)])
+            self.new = []
+        return self.rows
 
 
 def viterbi(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarray:
@@ -174,14 +201,12 @@ def detect_languages(df: DataFrame, model: LanguageModel, text: str = "text", sw
             def flush() -> None:
                 held.sort(key=lambda x: -len(x[1]))
                 lengths = np.array([len(x[1]) for x in held])
-                table = np.array(scorer.table, np.float32)
-                labels = viterbi(table[np.concatenate([x[1] for x in held])], lengths, switch)
+                labels = viterbi(scorer.table()[np.concatenate([x[1] for x in held])], lengths, switch)
                 for (i, _, letters), own in zip(held, np.split(labels, np.cumsum(lengths)[:-1])):
                     out[i] = _describe(own, letters, model.languages)
                 held.clear()
                 if len(scorer) > _MEMO:
                     scorer.clear()
-                    scorer.table.clear()
 
             waiting = 0
             for i, x in enumerate(batch.to_pylist() if model.languages else []):

@@ -27,7 +27,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import durable, labelled_sample
+from marketframe.llm.common import durable, bounded_sample
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMO = 300_000
@@ -64,11 +64,13 @@ class TermFinder(dict):
         return sorted({number for numbers in known for number in numbers})
 
 
-def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_rows: int = 3) -> list[str]:
+def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence: float = 30.0) -> list[str]:
     """The terms that tell toxic rows best, strongest first, ``most`` at most.
 
-    Strength is the smoothed log-odds of a term's share of toxic and of other rows. A term
-    counts if it is in ``least_rows`` toxic rows and ten times likelier there.
+    The evidence is the log-likelihood ratio of a term's split between toxic and other rows
+    against the split of all rows. At 30, chance alone hardly yields a term among millions.
+    A term must also be ten times likelier in toxic rows, and stand between different words
+    in at least half of them. That leaves out the words of a toxic text with many copies.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,14 +84,35 @@ def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_rows: in
             )
 
     sizes = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
-    odds = F.log((F.col("toxic") + 0.5) / (sizes.get(1, 0) + 1)) - F.log((F.col("clean") + 0.5) / (sizes.get(0, 0) + 1))
-    found = (
+    share = {k: (sizes.get(k, 0) + 1) / (sum(sizes.values()) + 2) for k in (0, 1)}
+    both = F.col("toxic") + F.col("clean")
+    evidence = 2 * sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (both * share[k])) for k, c in enumerate(("clean", "toxic")))
+    likely = (
         rows.select(text, label).mapInArrow(tally, "term string, toxic long, clean long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= least_rows).withColumn("odds", odds).where(F.col("odds") > float(np.log(10)))
-        .orderBy(F.desc("odds"), "term").limit(most)
+        .where(F.col("toxic") * share[0] > 10 * F.col("clean") * share[1])
+        .withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
+        .orderBy(F.desc("evidence"), "term").limit(5 * most)
     )
-    return [r["term"] for r in found.collect()]
+    ranked = [r["term"] for r in likely.collect()]
+
+    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = TermFinder(ranked)
+        for batch in batches:
+            for x in batch[0].to_pylist():
+                words = ["", *_LETTERS.findall((x or "").lower()), ""]
+                first = {}
+                for before, word, after in zip(words, words[1:], words[2:]):
+                    for number in finder[word]:
+                        first.setdefault(number, f"{before} {after}")
+                yield pa.RecordBatch.from_arrays([pa.array(list(first), pa.int32()), pa.array(list(first.values()), pa.string())], names=["number", "around"])
+
+    varied = (
+        rows.where(F.col(label) == 1).select(text).mapInArrow(surroundings, "number int, around string")
+        .groupBy("number").agg(F.count("*").alias("rows"), F.countDistinct("around").alias("places"))
+        .where("2 * places >= rows").orderBy("number").limit(most)
+    )
+    return [ranked[r["number"]] for r in varied.collect()]
 
 
 def votes(text: str | None, terms: list[int]) -> int:
@@ -142,12 +165,12 @@ class ToxicityModel:
 
 def fit_toxicity(rows: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
                  sample: int = 20_000, most_terms: int = 4_000) -> ToxicityModel:
-    """Fit on at most ``sample`` labelled rows (``label`` 0 or 1); null labels are left out.
+    """Fit on about ``sample`` labelled rows at most (``label`` 0 or 1); null labels are left out.
 
     The sample bounds the time to fit, the terms bound what is sent to the executors.
     Without a toxic or without a clean row, every score is the smoothed share of toxic rows.
     """
-    rows = durable(labelled_sample(rows.where(F.col(label).isin(0, 1)).select(key, text, F.col(label).cast("int").alias(label)), key, sample))
+    rows = durable(bounded_sample(rows.where(F.col(label).isin(0, 1)).select(key, text, F.col(label).cast("int").alias(label)), key, sample))
     terms = mine_terms(rows, text, label, most_terms)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +199,7 @@ def fit_toxicity(rows: DataFrame, key: str = "doc_id", text: str = "text", label
     both = voted.select(vector("terms").alias("features"), F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), belief.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - belief).alias("weight")),
     )).alias("v")).select("features", "v.*")
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50).fit(both)
+    fitted = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=100).fit(both)
     return ToxicityModel(terms, fitted.coefficients.toArray(), float(fitted.intercept))
 
 
