@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import chain
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_MEMO = 200_000
+_MEMO = 300_000
 
 
 class Encoder(dict):
@@ -77,16 +78,19 @@ class Encoder(dict):
         symbols = list(part)
         if last:
             symbols[-1] += self.end
-        while len(symbols) > 1:
-            best = min(zip(symbols, symbols[1:]), key=lambda pair: self.ranks.get(pair, len(self.ranks)))
-            if best not in self.ranks:
-                break
-            merged, i = [], 0
-            while i < len(symbols):
-                both = tuple(symbols[i:i + 2]) == best
-                merged.append("".join(best) if both else symbols[i])
-                i += 1 + both
-            symbols = merged
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) < none:
+            at = 0
+            with suppress(ValueError):  # no further place
+                while True:
+                    at = ranks.index(best, at)
+                    symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+                    del ranks[at]
+                    if at:
+                        ranks[at - 1] = rank((symbols[at - 1], symbols[at]), none)
+                    if at < len(ranks):
+                        ranks[at] = rank((symbols[at], symbols[at + 1]), none)
         return symbols
 
 
