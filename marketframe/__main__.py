@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.choices["daily-bars"].add_argument("--last")
     sub.choices["daily-bars"].add_argument("--lookback-days", type=int, default=0)
     sub.choices["technical"].add_argument("--full", action="store_true")
+    sub.choices["technical"].add_argument("--bars", help="written daily-bar table to read instead of the ticks")
     sub.choices["digest"].add_argument("--top", type=int, default=10)
     sub.choices["screener"].add_argument("--list", default="weekly")
     sub.choices["screener"].add_argument("--screen", default="default")
@@ -39,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoints", required=True)
         s.add_argument("--chat")
-        s.add_argument("--watermark-delay", default="24 hours")
+        s.add_argument("--clock", choices=["arrival", "event"], default="arrival",
+                       help="time alerts by a message's arrival, or by its own time")
+        s.add_argument("--watermark-delay", help="default: 10 seconds by arrival, 24 hours by event time")
         s.add_argument("--once", action="store_true", help="process what has landed, then stop")
     sub.choices["price-alerts"].add_argument("--rules", required=True)
     return p
@@ -47,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     from marketframe.functions.dates import resolve_date
-    from marketframe.sources.tables import read_table, table_path
+    from marketframe.sources.tables import read_table, scan_bars, table_path
 
     if args.job == "daily-bars":
         from marketframe.plans.bar_jobs import run_daily_bars
@@ -61,7 +64,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         from marketframe.sources.history import HistoryStore
         day = resolve_date(args.date)
         store = HistoryStore(spark, f"{args.out}/history")
-        snap = tj.run_technical_incremental(spark, tj.series_bars(spark, args.data), day, f"{args.out}/snapshot",
+        bars = scan_bars(spark, args.bars).select(*tj.BAR_FIELDS) if args.bars else tj.series_bars(spark, args.data)
+        snap = tj.run_technical_incremental(spark, bars, day, f"{args.out}/snapshot",
                                             store, full_recompute=args.full)
         return {"symbols": snap.count(), "history_version": store.latest_version()}
     if args.job == "digest":
@@ -79,15 +83,18 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         return {"funnel": res["funnel"], "year": res["year"], "week": res["week"]}
     from marketframe.streaming import price_alerts as pa
     ticks = pa.tick_stream(spark, args.landing)
+    by_arrival = args.clock == "arrival"
+    clock = {"time_col": "arrived_at" if by_arrival else "event_time",
+             "watermark_delay": args.watermark_delay or ("10 seconds" if by_arrival else "24 hours")}
     if args.job == "price-alerts":
         rules = spark.read.parquet(args.rules) if args.rules.endswith(".parquet") else read_table(spark, args.rules,
                                                                                                   "alert_rules")
         queries = pa.run_price_alerts(spark, ticks, rules, args.out, args.checkpoints, chat_id=args.chat,
-                                      watermark_delay=args.watermark_delay, available_now=args.once)
+                                      available_now=args.once, **clock)
     else:
         from marketframe.streaming import volatility_bursts as vb
         queries = vb.run_volatility_bursts(spark, ticks, args.out, args.checkpoints, chat_id=args.chat,
-                                           watermark_delay=args.watermark_delay, available_now=args.once)
+                                           available_now=args.once, **clock)
     for q in queries:
         q.awaitTermination()
     return {"queries": len(queries)}

@@ -12,15 +12,13 @@ BURST_ALERT_TITLE = "⚡ *Volatility Burst*"
 def fixed_decimals(x: Column, places: int, signed: bool = False) -> Column:
     """Format a double with ``places`` decimals, rounding half up on its shortest decimal form.
 
-    A double cast to decimal goes through its shortest decimal text, so 2.675 stays 2.675
-    and rounds to 2.68 (binary rounding would give 2.67). ``signed`` prefixes '+' for zero
-    and positive values.
+    Rounding a double goes through its shortest decimal text, so 2.675 stays 2.675 and
+    rounds to 2.68 (binary rounding would give 2.67). ``signed`` prefixes '+' for zero and
+    positive values. Null, NaN and infinite values give null; any other size is written out.
     """
-    dec = F.round(x.cast("decimal(38,12)"), places)
-    text = dec.cast("string")
-    if signed:
-        text = F.when(dec >= 0, F.concat(F.lit("+"), text)).otherwise(text)
-    return text
+    rounded = F.round(x.cast("double"), places) + 0.0  # -0.0 becomes 0.0
+    text = F.format_string(f"%{'+' if signed else ''}.{places}f", rounded)
+    return F.when(F.abs(rounded) < float("inf"), text)
 
 
 def price_alert_text(

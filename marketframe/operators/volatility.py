@@ -22,7 +22,7 @@ def window_stats(ticks: DataFrame, time_col: str = "event_time", size_s: int = W
     # The mean is an exact decimal sum over the count, so it does not depend on the order
     # in which partial sums meet (batch and stream agree even on rounding ties); a sum
     # or a price beyond decimal range falls back to the floating mean.
-    dec = F.col("price").try_cast("decimal(38,10)")
+    dec = F.col("price").try_cast("decimal(38,18)")
     exact_mean = F.when(F.count(dec) == F.count("price"), (F.try_sum(dec) / F.count("price")).cast("double"))
     return (
         ticks.where(F.col("price").isNotNull())

@@ -64,7 +64,7 @@ def flatten_ticks(spark: SparkSession, root: str) -> DataFrame:
 def valid_rules(spark: SparkSession, root: str) -> DataFrame:
     """Alert rules with one of the five allowed operators; dropped rules are logged."""
     rules = rules_table(spark, root)
-    for r in rl.dropped_rules(rules).limit(1000).collect():
+    for r in rl.dropped_rules(rules).toLocalIterator():
         log.warning("alert rule %s dropped: invalid operator %r", r["rule_idx"], r["operator"])
     return rl.valid_rules(rules)
 
@@ -196,7 +196,8 @@ def run_alert_outbox(spark: SparkSession, root: str, out_root: str, chat_id: str
     if rows is None:
         log.info("outbox: no chat destination, nothing written")
         return 0
-    write_partitioned(rows.dropDuplicates(["kind", "alert_id"]), out_root, ["kind"], ["alert_id"])
+    write_partitioned(rows.dropDuplicates(["kind", "alert_id"]), out_root, ["kind"], ["alert_id"],
+                      spread_by=["alert_id"])
     return spark.read.parquet(out_root).count()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe import schemas
@@ -79,9 +79,10 @@ def run_digest(spark: SparkSession, ticks: DataFrame, out_root: str, top_n: int
     Each day's partition is replaced; days absent from the input keep their files.
     Returns the number of rows written.
     """
-    rows = dg.digest(daily_bars_frame(ticks), top_n)
+    written = Observation()
+    rows = dg.digest(daily_bars_frame(ticks), top_n).observe(written, F.count(F.lit(1)).alias("rows"))
     write_partitioned(rows, out_root, ["year", "month", "day"], ["category", "rank"])
-    return spark.read.schema(schemas.DIGEST).parquet(out_root).count()
+    return written.get["rows"]
 
 
 def read_digest(spark: SparkSession, out_root: str) -> DataFrame:

@@ -235,18 +235,20 @@ def technical_incremental_trailing(spark: SparkSession, root: str, cut=DEFAULT_C
 def trailing_history(spark: SparkSession, root: str, cut=None) -> DataFrame:
     """Newest 200 valid bars per symbol up to ``cut``, stored as a new history version."""
     day = _run_date(spark, root, cut)
-    frame = ind.indicators(until(series_bars(spark, root), day), keep_state=True)
+    frame = ind.indicators(until(series_bars(spark, root), day), keep_state=True).persist()
     store = HistoryStore(spark, f"{new_run_folder(spark, 'trailing_history')}/history")
     store.save(_trailing_of(frame, ["symbol"]), _state_of(frame, ["symbol"]))
+    frame.unpersist()
     return store.load().bars
 
 
 def indicator_state(spark: SparkSession, root: str, cut=None) -> DataFrame:
     """Resumable per-symbol indicator state after the last bar up to ``cut``."""
     day = _run_date(spark, root, cut)
-    frame = ind.indicators(until(series_bars(spark, root), day), keep_state=True)
+    frame = ind.indicators(until(series_bars(spark, root), day), keep_state=True).persist()
     store = HistoryStore(spark, f"{new_run_folder(spark, 'indicator_state')}/history")
     store.save(_trailing_of(frame, ["symbol"]), _state_of(frame, ["symbol"]))
+    frame.unpersist()
     return store.load().state
 
 

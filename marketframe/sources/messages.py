@@ -18,7 +18,8 @@ ENVELOPE_SCHEMA = (
     "struct<event_type string, symbol string, source string, timestamp string, "
     "payload string, _corrupt string>"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true",
+                 "allowSingleQuotes": "false"}
 
 BAD_JSON, NO_SYMBOL, BAD_TIMESTAMP = "bad_json", "no_symbol", "bad_timestamp"
 

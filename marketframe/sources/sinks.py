@@ -34,14 +34,18 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_partitioned(df: DataFrame, root: str, partition_cols: list[str], sort_cols: list[str] | None = None) -> None:
+def write_partitioned(df: DataFrame, root: str, partition_cols: list[str], sort_cols: list[str] | None = None,
+                      spread_by: list[str] | None = None) -> None:
     """Overwrite only the partitions present in ``df`` below ``root``.
 
     Rows are clustered by the partition columns so each partition gets one file, and
     sorted inside it, so a rerun over the same input writes the same rows in the same
     order. Other partitions keep their files untouched (dynamic partition overwrite).
+    A few large partitions can be dealt over all tasks by the columns ``spread_by``.
     """
-    out = df.repartition(*partition_cols)
+    # A stated count keeps adaptive execution from writing all folders in one task.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(tasks, *partition_cols, *(spread_by or []))
     if sort_cols:
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (

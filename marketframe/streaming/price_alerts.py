@@ -24,6 +24,7 @@ from marketframe import schemas
 from marketframe.functions.text import price_alert_text
 from marketframe.operators import rules as rl
 from marketframe.sources import messages as msg
+from marketframe.sources.sinks import checkpoint_root
 from marketframe.streaming import outbox as ob
 from marketframe.streaming.cooldown_state import WATERMARKED_STATE, watermarked_cooldown
 
@@ -58,13 +59,10 @@ def kafka_tick_stream(spark: SparkSession, brokers: str, topics: str, starting_o
 
 def validated_rules(spark: SparkSession, rules: DataFrame) -> DataFrame:
     """Validate the rules once, log the dropped ones, and freeze the valid ones for the run."""
-    for r in rl.dropped_rules(rules).limit(1000).collect():
+    for r in rl.dropped_rules(rules).toLocalIterator():
         log.warning("alert rule %s dropped: invalid operator %r", r["rule_idx"], r["operator"])
-    valid = rl.valid_rules(rules)
-    rows = valid.limit(rl.BROADCAST_RULES_LIMIT + 1).collect()
-    if len(rows) > rl.BROADCAST_RULES_LIMIT:
-        raise ValueError("rule table too large to freeze for a stream")
-    return spark.createDataFrame(rows, valid.schema)
+    checkpoint_root(spark)
+    return rl.valid_rules(rules).checkpoint()
 
 
 def alert_stream(ticks: DataFrame, rules: DataFrame, cooldown_ms: int = 300_000, time_col: str = "event_time",

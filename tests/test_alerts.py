@@ -26,7 +26,7 @@ def messages(spark, values):
     return spark.createDataFrame(rows, "msg_id long, arrived_at timestamp, value string")
 
 
-def env(symbol="VCB", source="vnstock.VCI", ts="2025-12-29T01:02:03.5+00:00", payload=None, event_type="price.snapshot"):
+def env(symbol="HQX", source="vnstock.FEED", ts="2025-12-29T01:02:03.5+00:00", payload=None, event_type="price.snapshot"):
     d = {"event_type": event_type, "symbol": symbol, "source": source, "timestamp": ts}
     if payload is not None:
         d["payload"] = payload
@@ -57,7 +57,7 @@ def test_envelope_fields(spark):
 
 
 def test_asset_class_is_case_sensitive(spark):
-    df = spark.createDataFrame([("vnstock.VCI",), ("ccxt.binance",), ("Vnstock.kbx",), ("feed",)], "source string")
+    df = spark.createDataFrame([("vnstock.FEED",), ("ccxt.binance",), ("Vnstock.kbx",), ("feed",)], "source string")
     got = [r.c for r in df.select(msg.asset_class_of(F.col("source")).alias("c")).collect()]
     assert got == ["stock", "crypto", "unknown", "unknown"]
 
@@ -77,12 +77,12 @@ def test_rule_validation(spark):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_rule_matching(spark, broadcast):
     rs = rules(spark, [
-        ("stock", "VCB", "price", ">=", 90000.0, "hi"), ("stock", "*", "pct_change", "<=", -3.0, None),
+        ("stock", "HQX", "price", ">=", 41.5, "hi"), ("stock", "*", "pct_change", "<=", -3.0, None),
         ("crypto", "*", "pct_change", ">=", 5.0, None), ("*", "*", "price", "==", 0.0, "zero"),
-        ("*", "*", "missing", ">", 0.0, None), ("stock", "VCB", "pct_change", "<", -3.0, None),
+        ("*", "*", "missing", ">", 0.0, None), ("stock", "HQX", "pct_change", "<", -3.0, None),
     ])
-    vals = [env(payload={"price": 95000, "pct_change": -3.0}), env(payload={"price": 80000}),
-            env(symbol="ACB", payload={"price": 95000}), env(source="ccxt.binance", symbol="BTC/USDT", payload={"pct_change": 6}),
+    vals = [env(payload={"price": 43.25, "pct_change": -3.0}), env(payload={"price": 40.75}),
+            env(symbol="MRN", payload={"price": 43.25}), env(source="ccxt.binance", symbol="BTC/USDT", payload={"pct_change": 6}),
             env(symbol="Z", source="feed", payload={"price": 0}), env(payload={"price": float("nan")}),
             env(symbol="*", payload={"price": 0})]
     ticks = msg.flatten_ticks(msg.envelopes(messages(spark, vals)), keep_payload=True)
@@ -198,3 +198,12 @@ def test_chunk_summary_maps_every_incoming_state():
         for e in [None, *range(-35, 0)]:
             emitted = times[fold_emitted(times, 30, e)]
             assert outs[entry_class(bounds, e)] == (int(emitted[-1]) if len(emitted) else None)
+
+
+def test_decimal_text(spark):
+    """Values just below a tie, on a tie, below zero, very large and not finite."""
+    values = [0.00499999999999999, 2.675, -0.001, 1e30, float("nan"), float("inf"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [tuple(r) for r in df.select(fixed_decimals(F.col("x"), 2), fixed_decimals(F.col("x"), 2, signed=True)).collect()]
+    large = "1" + "0" * 30 + ".00"
+    assert got == [("0.00", "+0.00"), ("2.68", "+2.68"), ("0.00", "+0.00"), (large, "+" + large)] + [(None, None)] * 3

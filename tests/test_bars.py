@@ -52,10 +52,10 @@ def test_archive_day_labels_not_tick_date(spark):
 
 def test_validity_table(spark):
     cases = [
-        ((100, 110, 95, 105, 1000), True), ((100, 90, 95, 100, 1000), False),
-        ((120, 110, 95, 105, 1000), False), ((100, 110, 95, 90, 1000), False),
-        ((100, 110, 95, 105, -1), False), ((100, 110, 95, 105, 0), True),
-        ((100, 110, 95, None, 1000), True), ((100, 110, 95, 105, None), False),
+        ((7, 9, 6, 8, 40), True), ((7, 5, 6, 5.5, 40), False),
+        ((9.5, 9, 6, 8, 40), False), ((7, 9, 6, 5.5, 40), False),
+        ((7, 9, 6, 8, -40), False), ((9, 9, 9, 9, 0), True),
+        ((7, 9, 6, None, 40), True), ((7, 9, 6, 8, None), False),
         ((None, None, None, None, 5), False), ((0.0, 0.0, -1.0, -1.0, 5), True),
     ]
     rows = [(i, *[None if v is None else float(v) for v in c[:4]], c[4]) for i, (c, _) in enumerate(cases)]

@@ -19,12 +19,12 @@ def ticks(spark, prices, symbol="S", step_s=1):
 
 
 def test_population_std_dev(spark):
-    stats = vol.window_stats(ticks(spark, [2, 4, 4, 4, 5, 5, 7, 9]), size_s=300, slide_s=300).collect()
-    assert len(stats) == 1 and stats[0].std_dev == pytest.approx(2.0) and stats[0].price_count == 8
+    stats = vol.window_stats(ticks(spark, [11, 13, 17, 19]), size_s=300, slide_s=300).collect()
+    assert len(stats) == 1 and stats[0].std_dev == pytest.approx(10 ** 0.5) and stats[0].price_count == 4
     one = vol.window_stats(ticks(spark, [5.0]), size_s=300, slide_s=300).first()
     assert one.std_dev == 0.0
-    two = vol.window_stats(ticks(spark, [0.0, 10.0]), size_s=300, slide_s=300).first()
-    assert two.std_dev == pytest.approx(5.0)
+    two = vol.window_stats(ticks(spark, [3.5, 4.0]), size_s=300, slide_s=300).first()
+    assert two.std_dev == pytest.approx(0.25)
 
 
 def test_sliding_windows_cover_each_tick(spark):
@@ -42,6 +42,6 @@ def test_gate_and_records(spark):
 
 
 def test_burst_message(spark):
-    df = spark.createDataFrame([("BTC-USDT", 1250.5, 30, 68500.0)], "s string, d double, n long, m double")
+    df = spark.createDataFrame([("KVX/USDQ", 0.30625, 17, 41.5)], "s string, d double, n long, m double")
     text = df.select(burst_text(F.col("s"), F.col("d"), F.col("n"), F.col("m")).alias("t")).first().t
-    assert text == "⚡ *Volatility Burst*\n*Symbol:* `BTC-USDT`\n*Std Dev:* `1250.5000` | *Ticks:* `30`\n*Mean Price:* `68500.0000`"
+    assert text == "⚡ *Volatility Burst*\n*Symbol:* `KVX/USDQ`\n*Std Dev:* `0.3063` | *Ticks:* `17`\n*Mean Price:* `41.5000`"

@@ -15,11 +15,11 @@ def bars(spark, rows):
 
 
 def test_pct_change_within_bar(spark):
-    df = bars(spark, [("A", 100.0, 110.0, 1), ("B", 100.0, 90.0, 1), ("C", 100.0, 100.0, 1),
-                      ("D", 50.0, 100.0, 1), ("E", 85000.0, 85800.0, 1), ("F", 0.0, 5.0, 1), ("G", None, 5.0, 1)])
+    df = bars(spark, [("A", 80.0, 82.0, 1), ("B", 16.0, 15.0, 1), ("C", 7.5, 7.5, 1),
+                      ("D", 4.0, 14.0, 1), ("E", 64000.0, 64400.0, 1), ("F", 0.0, 5.0, 1), ("G", None, 5.0, 1)])
     got = {r.symbol: r.pct_change for r in dg.with_pct_change(df).collect()}
-    assert got["A"] == pytest.approx(10) and got["B"] == pytest.approx(-10) and got["C"] == 0
-    assert got["D"] == pytest.approx(100) and got["E"] == pytest.approx(0.9411764706)
+    assert got["A"] == pytest.approx(2.5) and got["B"] == pytest.approx(-6.25) and got["C"] == 0
+    assert got["D"] == pytest.approx(250) and got["E"] == pytest.approx(0.625)
     assert got["F"] is None and got["G"] is None
 
 

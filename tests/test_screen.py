@@ -15,11 +15,11 @@ def sheet(spark, symbol, rows):
 
 
 TYPICAL = [
-    ("P/E", ["12.0", "13.5", "15.0", "14.2", "10.5"]),
-    ("P/B", ["1.5", "1.8", "2.0", "2.1", "1.9"]),
-    ("ROE (%)", ["18.0", "20.0", "22.5", "21.0", "19.5"]),
-    ("Debt/Equity", ["0.8", "0.9", "1.0", "0.8", "0.7"]),
-    ("Current Ratio", ["1.2", "1.3", "1.4", "1.4", "1.5"]),
+    ("P/E", ["31.5", "8.25", "22.0", "17.75", "6.5"]),
+    ("P/B", ["0.6", "3.1", "4.4", "2.7", "5.25"]),
+    ("ROE (%)", ["0.07", "0.31", "0.12", "0.26", "0.155"]),
+    ("Debt/Equity", ["2.2", "0.1", "1.7", "0.4", "0.35"]),
+    ("Current Ratio", ["3.3", "0.9", "2.6", "1.1", "4.75"]),
     ("Ratio Year Id", ["2021", "2022", "2023", "2024", "2025"]),
 ]
 
@@ -31,7 +31,7 @@ def record(spark, rows):
 def test_typical_sheet(spark):
     r = record(spark, TYPICAL)
     assert (r.period_idx, r.year) == (4, 2025)
-    assert (r.pe_ratio, r.pb_ratio, r.roe, r.de_ratio, r.current_ratio) == (10.5, 1.9, 19.5, 0.7, 1.5)
+    assert (r.pe_ratio, r.pb_ratio, r.roe, r.de_ratio, r.current_ratio) == (6.5, 5.25, 0.155, 0.35, 4.75)
 
 
 def test_year_variants(spark):
