@@ -11,7 +11,6 @@ import json
 import re
 from collections.abc import Iterator
 from contextlib import suppress
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ _MEMO = 300_000
 
 
 class Encoder(dict):
-    """Maps a run of text without white space (UTF-8) to its token ids.
+    """Maps a run of text without white space (UTF-8) to its token ids, as packed 32-bit numbers.
 
     ``definition`` is the JSON text of a BPE tokenizer. Its own normaliser and splitter find
     the words of a run; the merging is done here. Special tokens written out in a text
@@ -45,15 +44,15 @@ class Encoder(dict):
         self.inside = {pair for token in bare for pair in zip(token, token[1:])}
         self.fragments: dict[tuple[str, bool], list[int]] = {}
 
-    def __missing__(self, run: bytes) -> list[int]:
+    def __missing__(self, run: bytes) -> bytes:
         if len(self) >= _MEMO:
             self.clear()
         text, at, ids = run.decode(), 0, []
         for found in self.specials.finditer(text):
             ids += self.plain(text[at:found.start()]) + [self.special[found[0]]]
             at = found.end()
-        self[run] = ids = ids + self.plain(text[at:])
-        return ids
+        self[run] = packed = np.array(ids + self.plain(text[at:]), np.int32).tobytes()
+        return packed
 
     def plain(self, text: str) -> list[int]:
         """Ids of a text without special tokens."""
@@ -104,7 +103,7 @@ def encode(df: DataFrame, definition: str, text: str = "text") -> DataFrame:
         for batch in batches:
             lengths, parts = [0], []
             for x in batch.cast(pa.binary()).to_pylist():
-                ids = np.fromiter(chain.from_iterable(map(encoder.__getitem__, (x or b"").split())), np.int32)
+                ids = np.frombuffer(b"".join(map(encoder.__getitem__, (x or b"").split())), np.int32)
                 lengths.append(len(ids))
                 parts.append(ids)
             flat = np.concatenate(parts) if parts else np.zeros(0, np.int32)
