@@ -48,5 +48,22 @@ def top_volume(bars: DataFrame, top_n: int = 10) -> DataFrame:
 
 
 def digest(bars: DataFrame, top_n: int = 10) -> DataFrame:
-    """Gainers, losers and volume leaders together; a bar may appear in two categories."""
-    return top_gainers(bars, top_n).unionByName(top_losers(bars, top_n)).unionByName(top_volume(bars, top_n))
+    """Gainers, losers and volume leaders together; a bar may appear in two categories.
+
+    Each bar is entered once per category it competes in, and all categories are ranked in
+    one pass, so the bars are built once.
+    """
+    pct = F.col("pct_change")
+
+    def entry(category: str, change=F.lit(None), amount=F.lit(None)):
+        return F.struct(F.lit(category).alias("category"), change.cast("double").alias("_change"),
+                        amount.cast("long").alias("_amount"))
+
+    entries = F.array_compact(F.array(
+        F.when(pct > 0, entry("gainer", pct)), F.when(pct < 0, entry("loser", -pct)),
+        entry("volume", amount=F.col("volume")),
+    ))
+    entered = with_pct_change(bars).select("*", F.inline(entries))
+    w = Window.partitionBy(*DAY_LABELS, "category").orderBy(
+        F.col("_change").desc_nulls_last(), F.col("_amount").desc_nulls_last(), *[F.col(c).asc() for c in TIE_BREAK])
+    return entered.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top_n).select(*DIGEST_COLUMNS)

@@ -20,7 +20,7 @@ from marketframe.operators.bars import (
     valid_bars, with_validity,
 )
 from marketframe.sources import ticks as tick_source
-from marketframe.sources.sinks import append_records, new_run_folder, stamp_now, write_partitioned
+from marketframe.sources.sinks import append_records, clear_partition, new_run_folder, stamp_now, write_partitioned
 from marketframe.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -115,6 +115,10 @@ def run_daily_bars(
         bars_root, done_root = f"{out_root}/bars", f"{out_root}/completed"
         write_partitioned(flagged.where("valid").select(*BAR_COLUMNS), bars_root, BAR_PARTITIONS,
                           ["symbol", "exchange"])
+        # A rerun may reject every bar of a partition that an earlier run wrote.
+        rejected = flagged.groupBy(*BAR_PARTITIONS).agg(F.count_if("valid").alias("kept")).where("kept = 0")
+        for r in rejected.toLocalIterator():
+            clear_partition(spark, bars_root, schemas.BARS, {c: r[c] for c in BAR_PARTITIONS})
         dropped = flagged.agg(F.count_if(~F.col("valid")).alias("d")).first()["d"]
         if dropped:
             log.warning("daily bars: %d invalid bars dropped", dropped)

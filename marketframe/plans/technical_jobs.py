@@ -185,12 +185,16 @@ def run_technical_incremental(spark: SparkSession, bars: DataFrame, run_day: _dt
                               store: HistoryStore, full_recompute: bool = False) -> DataFrame:
     """Snapshot for ``run_day`` from stored history plus the bars after each symbol's mark.
 
-    Absent or empty history, or ``full_recompute``, falls back to a full run.
+    Absent or empty history, or ``full_recompute``, falls back to a full run. So does a run
+    dated before the stored history ends, which leaves that newer history in place.
     """
     history = None if full_recompute else store.load()
     if history is None or history.bars.limit(1).isEmpty():
         log.info("technical: no stored history, full recompute")
         return run_technical_snapshot(spark, bars, run_day, snapshot_root, store)
+    if not history.state.where(F.col("last_time") >= F.lit(_next_midnight(run_day))).limit(1).isEmpty():
+        log.info("technical: stored history goes beyond %s, full recompute", run_day)
+        return run_technical_snapshot(spark, bars, run_day, snapshot_root)
     marks = high_water_marks(history.bars)
     new_bars = after_marks(until(bars.select(*BAR_FIELDS), run_day), marks)
     frame = ind.indicators(resume_frame(history, new_bars), keep_state=True)

@@ -15,11 +15,9 @@ from marketframe.functions.numbers import parse_number
 # The envelope as JSON text: payload is kept as raw text here and decoded on its own, so a
 # payload that is not an object yields an empty map instead of spoiling the message.
 ENVELOPE_SCHEMA = (
-    "struct<event_type string, symbol string, source string, timestamp string, "
-    "payload string, _corrupt string>"
+    "struct<event_type string, symbol string, source string, timestamp string, payload string>"
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowNonNumericNumbers": "true",
-                 "allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
 BAD_JSON, NO_SYMBOL, BAD_TIMESTAMP = "bad_json", "no_symbol", "bad_timestamp"
 
@@ -30,15 +28,16 @@ TICK_COLUMNS = ["msg_id", "arrived_at", "symbol", "source", "asset_class", "even
 def _decoded(messages: DataFrame) -> DataFrame:
     # The parse sits behind a one-element explode: filters on its fields cannot be pushed
     # below a generator, so each message is parsed once instead of once per predicate.
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA, _JSON_OPTIONS)
-    return messages.select("*", F.explode(F.array(env)).alias("_env"))
+    # Inside brackets, text after the object or a second object spoils the parse or adds an
+    # element; by itself it would go unnoticed.
+    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{ENVELOPE_SCHEMA}>", _JSON_OPTIONS)
+    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, x[0]))
+    return messages.select("*", F.explode(only).alias("_env"))
 
 
 def _reason() -> Column:
     env = F.col("_env")
-    bad_json = (
-        F.col("value").isNull() | (F.trim(F.col("value")) == "") | env.isNull() | env["_corrupt"].isNotNull()
-    )
+    bad_json = env.isNull()
     no_symbol = env["symbol"].isNull() | (env["symbol"] == "")
     bad_ts = parse_iso_timestamp(env["timestamp"]).isNull()
     return (
@@ -48,10 +47,14 @@ def _reason() -> Column:
     )
 
 
-def payload_numbers(payload_text: Column) -> Column:
+def payload_numbers(payload_text: Column, message: Column) -> Column:
     """Payload object text to map<string,double>: numbers and numeric strings as numbers,
     NaN, null and anything else null; a missing or non-object payload is an empty map."""
-    raw = F.from_json(payload_text, "map<string,string>", {"allowNonNumericNumbers": "true"})
+    raw = F.from_json(payload_text, "map<string,string>", _JSON_OPTIONS)
+    # A string that spells an object looks like one by now. It needs escaped quotes, so only
+    # messages with a backslash are decoded again to tell the two apart.
+    exact = F.from_json(message, "struct<payload map<string,string>>", _JSON_OPTIONS)["payload"]
+    raw = F.when(message.contains("\\"), exact).otherwise(raw)
     typed = F.transform_values(raw, lambda _k, v: parse_number(v))
     return F.coalesce(typed, F.create_map().cast("map<string,double>"))
 
@@ -74,7 +77,7 @@ def envelopes(messages: DataFrame) -> DataFrame:
             F.coalesce(env["source"], F.lit("")).alias("source"),
             env["timestamp"].alias("ts_text"),
             parse_iso_timestamp(env["timestamp"]).alias("event_time"),
-            payload_numbers(env["payload"]).alias("payload"),
+            payload_numbers(env["payload"], F.col("value")).alias("payload"),
         )
     )
 

@@ -56,6 +56,21 @@ def test_envelope_fields(spark):
     assert rows[3].event_time == dt.datetime(2025, 12, 29, 0, 0)
 
 
+def test_only_one_whole_object_is_a_message(spark):
+    """Made-up messages, damaged on purpose."""
+    good = env(payload={"price": 5})
+    vals = [good, good + " trailing", good + good, f"{good},{good}", f"[{good}]", good.replace('"', "'"), good[:-3], "7", "", " ", None, f" {good}\n"]
+    got = {r.msg_id: r.reason for r in msg.quarantine(messages(spark, vals)).collect()}
+    assert got == {i: "bad_json" for i in range(1, 11)}
+
+
+def test_text_that_spells_an_object_is_no_payload(spark):
+    """Made-up payloads: a string holding JSON, and an object with escaped text."""
+    vals = [env(payload='{"price": 5}'), env(payload={"price": 6, "note": 'say "so"'})]
+    rows = msg.envelopes(messages(spark, vals)).orderBy("msg_id").collect()
+    assert [r.payload for r in rows] == [{}, {"price": 6.0, "note": None}]
+
+
 def test_asset_class_is_case_sensitive(spark):
     df = spark.createDataFrame([("vnstock.FEED",), ("ccxt.binance",), ("Vnstock.kbx",), ("feed",)], "source string")
     got = [r.c for r in df.select(msg.asset_class_of(F.col("source")).alias("c")).collect()]

@@ -89,6 +89,20 @@ def test_daily_bars_job_is_idempotent_and_partial(spark, small):
     assert done.count() == done.select("trade_date").distinct().count()
 
 
+def test_rerun_that_rejects_a_day_clears_it(spark):
+    def day(volume, label):
+        return (t(1), "X", "E", "stock", 4.0, volume, "2025", "03", label)
+
+    folder = new_run_folder(spark, "test_stale")
+    _ticks(spark, [day(1, "07"), day(1, "08")]).write.parquet(f"{folder}/ticks")
+    _ticks(spark, [day(-1, "07")]).write.parquet(f"{folder}/corrected")
+    bar_jobs.run_daily_bars(spark, f"{folder}/ticks", folder)
+    bar_jobs.run_daily_bars(spark, f"{folder}/corrected", folder)
+    assert [r.day for r in bar_jobs.read_bars(spark, f"{folder}/bars").collect()] == ["08"]
+    done = {r.trade_date.day: r.bars_written for r in bar_jobs.read_completion(spark, f"{folder}/completed").collect()}
+    assert done == {7: 0, 8: 1}
+
+
 def test_day_without_ticks_writes_nothing(spark, small):
     got = bar_jobs.daily_bars_for_date(spark, small, "2030-01-01")
     assert got.count() == 0 and got.schema == schemas.BARS

@@ -117,6 +117,21 @@ def test_incremental_without_new_bars_equals_full(spark):
     assert store.load().bars.count() == 200
 
 
+def test_run_dated_before_the_history_is_cut_at_its_date(spark):
+    from marketframe.plans import technical_jobs as tj
+    from marketframe.sources.history import HistoryStore
+    from marketframe.sources.sinks import new_run_folder
+
+    bars = series(spark, [20.0 + i for i in range(60)])
+    folder = new_run_folder(spark, "test_backdated")
+    store = HistoryStore(spark, f"{folder}/history")
+    early, late = ((DAY0 + dt.timedelta(days=i)).date() for i in (39, 59))
+    tj.run_technical_snapshot(spark, bars, late, f"{folder}/snap", store)
+    version = store.latest_version()
+    got = tj.run_technical_incremental(spark, bars, early, f"{folder}/snap", store).collect()
+    assert [r.close for r in got] == [59.0] and store.latest_version() == version
+
+
 def test_absent_history_means_full_run(spark):
     from marketframe.plans import technical_jobs as tj
     from marketframe.sources.history import HistoryStore

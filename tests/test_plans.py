@@ -25,6 +25,13 @@ def test_rankings_limit_rows_per_day_before_shuffle(spark, small):
     assert "WindowGroupLimit" in plan(digest_jobs.top_gainers(spark, small))
 
 
+def test_digest_reads_the_ticks_once(spark, small):
+    from marketframe.operators.digest import digest
+
+    text = plan(digest(bar_jobs.daily_bars_frame(bar_jobs._ticks(spark, small))))
+    assert text.count("FileScan parquet") == 1 and "WindowGroupLimit" in text
+
+
 def _series_exchanges(text: str) -> int:
     # Exchanges on the series key alone (the bar aggregation shuffles on its own keys).
     return len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", text))
@@ -45,4 +52,4 @@ def test_each_message_is_parsed_once(spark, small):
     from marketframe.plans import alert_jobs
 
     text = plan(alert_jobs.rule_hits(spark, small))
-    assert text.count("from_json(StructField(event_type") == 1
+    assert text.count("StructField(event_type") == 1
