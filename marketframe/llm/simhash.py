@@ -13,7 +13,9 @@ halves, 3 thirds) miss no pair. The budgets of all chains are checked before the
 Hamming distance.
 
 Documents with equal fingerprints are one class, and only class representatives are
-compared, so copies never form pairs.
+compared, so copies never form pairs. A large group of near copies has many fingerprints
+that link with each other. Its members are first compared with a few pivots per join key and
+merged; the join of all pairs then returns only links between groups that are still apart.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from marketframe.llm.common import durable
 from marketframe.llm.components import connected_components
 
 MAX_BITS = 4
+PIVOT_ORDERS = (0, 0x5555555555555555, 0x3333333333333333)  # bits turned over before sorting
 _SEGMENTS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]  # first bit, bits
 _ROWS_AT_ONCE = 1 << 16
 
@@ -100,27 +103,67 @@ def _within_chain_budgets(differing: Column) -> Column:
     return found
 
 
-def fingerprint_links(classes: DataFrame) -> DataFrame:
-    """Pairs ``src``, ``dst`` of representatives whose fingerprints differ in at most four bits.
+def _listed_masks() -> Column:
+    return F.array(*map(F.lit, key_masks()))
 
-    ``classes`` has one row per distinct ``fingerprint`` with its representative ``rep``.
-    Each pair comes once: from the first of the keys that it shares.
+
+def with_join_keys(classes: DataFrame) -> DataFrame:
+    """``classes`` once for each join key: ``number`` of the key, and its ``bits``."""
+    keys = F.transform(_listed_masks(), lambda m: m.bitwiseAND(F.col("fingerprint")))
+    return classes.select("fingerprint", "component", F.posexplode(keys).alias("number", "bits"))
+
+
+def _linked() -> Column:
+    """Whether ``a`` and ``b`` share a join key and link, at the first of the keys that they share."""
+    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    earlier = F.exists(F.slice(_listed_masks(), 1, F.col("a.number")), lambda m: m.bitwiseAND(differing) == 0)
+    return (
+        (F.col("a.number") == F.col("b.number")) & (F.col("a.bits") == F.col("b.bits")) & (differing != 0)
+        & _within_chain_budgets(differing) & (F.bit_count(differing) <= MAX_BITS) & ~earlier
+    )
+
+
+def pivot_links(classes: DataFrame) -> DataFrame:
+    """Links ``src``, ``dst`` from each fingerprint to a few pivots of each join key.
+
+    The pivots are the first and the last fingerprint in some orders. So the links grow with
+    the number of fingerprints, however many of them are alike.
     """
-    masks = key_masks()
-    listed = F.array(*map(F.lit, masks))
-    keyed = classes.select(
-        "rep", "fingerprint",
-        F.posexplode(F.transform(listed, lambda m: m.bitwiseAND(F.col("fingerprint")))).alias("number", "bits"),
+    keyed = with_join_keys(classes)
+    ends = [end(F.col("fingerprint").bitwiseXOR(F.lit(order))).bitwiseXOR(F.lit(order)) for order in PIVOT_ORDERS for end in (F.min, F.max)]
+    pivots = (
+        keyed.groupBy("number", "bits").agg(F.count("*").alias("n"), F.array(*ends).alias("ends")).where("n > 1")
+        .select("number", "bits", F.explode(F.array_distinct("ends")).alias("fingerprint"))
     )
-    a, b = keyed.alias("a"), keyed.alias("b")
-    differing = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
-    earlier = F.exists(F.slice(listed, 1, F.col("a.number")), lambda m: m.bitwiseAND(differing) == 0)
-    return a.join(
-        b,
-        (F.col("a.number") == F.col("b.number")) & (F.col("a.bits") == F.col("b.bits"))
-        & (F.col("a.rep") < F.col("b.rep"))
-        & _within_chain_budgets(differing) & (F.bit_count(differing) <= MAX_BITS) & ~earlier,
-    ).select(F.col("a.rep").alias("src"), F.col("b.rep").alias("dst"))
+    return keyed.alias("a").join(pivots.alias("b"), _linked()).select(F.col("a.fingerprint").alias("src"), F.col("b.fingerprint").alias("dst"))
+
+
+def remaining_links(classes: DataFrame) -> DataFrame:
+    """All links between fingerprints of different components, as components ``src``, ``dst``."""
+    a, b = with_join_keys(classes).alias("a"), with_join_keys(classes).alias("b")
+    apart = (F.col("a.fingerprint") < F.col("b.fingerprint")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, apart & _linked()).select(F.col("a.component").alias("src"), F.col("b.component").alias("dst"))
+
+
+def merge_components(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with the components that ``links`` join made one."""
+    merged = connected_components(links).withColumnRenamed("component", "lower")
+    return durable(
+        classes.join(merged, classes["component"] == merged["node"], "left")
+        .select("fingerprint", "rep", F.coalesce("lower", "component").alias("component"))
+    )
+
+
+def group_fingerprints(classes: DataFrame) -> DataFrame:
+    """The smallest ``rep`` that links reach from each ``fingerprint``, as ``component_id``.
+
+    ``classes`` has one row per ``fingerprint`` with its representative ``rep``.
+    """
+    classes = classes.select("fingerprint", "rep", F.col("fingerprint").alias("component"))
+    classes = merge_components(classes, pivot_links(classes))
+    classes = merge_components(classes, remaining_links(classes))
+    names = classes.groupBy("component").agg(F.min("rep").alias("component_id"))
+    return classes.join(names, "component").select("fingerprint", "component_id")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
@@ -133,9 +176,4 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     """
     prints = durable(with_fingerprints(df.select(key, text), shingle, text).select(key, "fingerprint"))
     classes = durable(prints.groupBy("fingerprint").agg(F.min(key).alias("rep")))
-    groups = connected_components(fingerprint_links(classes))
-    named = durable(
-        classes.join(groups, classes["rep"] == groups["node"], "left")
-        .select("fingerprint", F.coalesce("component", "rep").alias("component_id"))
-    )
-    return prints.join(named, "fingerprint").select(key, "fingerprint", "component_id")
+    return prints.join(group_fingerprints(classes), "fingerprint").select(key, "fingerprint", "component_id")

@@ -71,17 +71,34 @@ def test_groups_equal_all_pairs(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def alike_fingerprints(spark, groups: int, copies: int, flips: int):
+    """Made-up classes: ``copies`` of each random seed, with less than ``flips`` bits changed."""
+    rng = random.Random(3)
+    seeds = [rng.getrandbits(64) for _ in range(groups)]
+    prints = {s ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(flips))) for s in seeds for _ in range(copies)}
+    prints = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
+    links = {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % (1 << 64)).bit_count() <= 4}
+    return spark.createDataFrame([(p, i, p) for i, p in enumerate(prints)], "fingerprint long, rep long, component long"), links
+
+
 def test_links_of_random_fingerprints(spark):
     """Every pair within four bits is found once, in whatever bits it differs."""
-    rng = random.Random(3)
-    seeds = [rng.getrandbits(64) for _ in range(30)]
-    prints = {s ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(6))) for s in seeds for _ in range(12)}
-    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(sorted(prints))]
-    got = [tuple(r) for r in simhash.fingerprint_links(spark.createDataFrame(rows, "rep long, fingerprint long")).collect()]
-    expected = {(i, j) for i, a in rows for j, b in rows if i < j and ((a ^ b) % (1 << 64)).bit_count() <= 4}
+    classes, expected = alike_fingerprints(spark, 30, 12, 6)
+    got = [tuple(r) for r in simhash.remaining_links(classes).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
 
 
+def test_large_groups_of_near_copies(spark):
+    """Pivots join a large group with few links, and no group stays apart."""
+    classes, links = alike_fingerprints(spark, 3, 300, 5)
+    group = {r["fingerprint"]: r["rep"] for r in classes.collect()}
+    for _ in range(10):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 0 < simhash.pivot_links(classes).count() < len(links) / 3
+    assert {r["fingerprint"]: r["component_id"] for r in simhash.group_fingerprints(classes.drop("component")).collect()} == group
+
+
 def test_contamination_equals_plain_search(spark, docs):
     texts = {r["doc_id"]: r["text"] for r in docs.collect()}
     items = [(1, " ".join(texts[12].split()[3:30])), (2, "ONE"), (3, None), (4, "!!"), (5, texts[13].upper())]
