@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.plans import alert_jobs, bar_jobs, digest_jobs, screen_jobs, technical_jobs
+from marketframe.plans import alert_jobs, bar_jobs, digest_jobs, history_jobs, screen_jobs, technical_jobs
 from oracle import assert_same, duck
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (alert_jobs.valid_rules, alert_jobs.VALID_RULES_SQL),
     (alert_jobs.dropped_rules, alert_jobs.DROPPED_RULES_SQL),
     (bar_jobs.vendor_bar_quality, bar_jobs.VENDOR_BAR_QUALITY_SQL),
+    (history_jobs.bar_gaps, history_jobs.BAR_GAPS_SQL),
+    (history_jobs.multi_day_returns, history_jobs.MULTI_DAY_RETURNS_SQL),
 ]
 
 
