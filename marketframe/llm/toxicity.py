@@ -22,12 +22,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import durable, bounded_sample
+from marketframe.llm.common import durable
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _MEMO = 300_000
@@ -67,10 +68,12 @@ class TermFinder(dict):
 def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence: float = 30.0) -> list[str]:
     """The terms that tell toxic rows best, strongest first, ``most`` at most.
 
-    The evidence is the log-likelihood ratio of a term's split between toxic and other rows
-    against the split of all rows. At 30, chance alone hardly yields a term among millions.
-    A term must also be ten times likelier in toxic rows, and stand between different words
-    in at least half of them. That leaves out the words of a toxic text with many copies.
+    ``rows`` should have each text once. The evidence is the log-likelihood ratio of a term's
+    split between toxic and other rows against the split of all rows. At 30, chance alone
+    hardly yields a term among millions. A term must also be ten times likelier in toxic rows.
+    Terms that pass are then judged again by the different pairs of words that they stand
+    between, not by rows. So the words that near copies of a toxic text share count about
+    once, and what other texts say of them still counts in full.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,31 +90,35 @@ def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence
     share = {k: (sizes.get(k, 0) + 1) / (sum(sizes.values()) + 2) for k in (0, 1)}
     both = F.col("toxic") + F.col("clean")
     evidence = 2 * sum(F.col(c) * F.log(F.greatest(F.col(c), F.lit(1)) / (both * share[k])) for k, c in enumerate(("clean", "toxic")))
-    likely = (
+
+    def telling(counts: DataFrame) -> DataFrame:
+        likelier = counts.where(F.col("toxic") * share[0] > 10 * F.col("clean") * share[1])
+        return likelier.withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
+
+    likely = telling(
         rows.select(text, label).mapInArrow(tally, "term string, toxic long, clean long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") * share[0] > 10 * F.col("clean") * share[1])
-        .withColumn("evidence", evidence).where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), "term").limit(5 * most)
-    )
+    ).orderBy(F.desc("evidence"), "term").limit(5 * most)
     ranked = [r["term"] for r in likely.collect()]
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = TermFinder(ranked)
         for batch in batches:
-            for x in batch[0].to_pylist():
+            for x, toxic in zip(batch[0].to_pylist(), batch[1].to_pylist()):
                 words = ["", *_LETTERS.findall((x or "").lower()), ""]
                 first = {}
                 for before, word, after in zip(words, words[1:], words[2:]):
                     for number in finder[word]:
                         first.setdefault(number, f"{before} {after}")
-                yield pa.RecordBatch.from_arrays([pa.array(list(first), pa.int32()), pa.array(list(first.values()), pa.string())], names=["number", "around"])
-
-    varied = (
-        rows.where(F.col(label) == 1).select(text).mapInArrow(surroundings, "number int, around string")
-        .groupBy("number").agg(F.count("*").alias("rows"), F.countDistinct("around").alias("places"))
-        .where("2 * places >= rows").orderBy("number").limit(most)
-    )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(first), pa.int32()), pa.array([toxic] * len(first), pa.int32()), pa.array(list(first.values()), pa.string())],
+                    names=["number", "label", "around"],
+                )
+
+    varied = telling(
+        rows.select(text, label).mapInArrow(surroundings, "number int, label int, around string").distinct()
+        .groupBy("number").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+    ).orderBy(F.desc("evidence"), "number").limit(most)
     return [ranked[r["number"]] for r in varied.collect()]
 
 
@@ -163,14 +170,37 @@ class ToxicityModel:
     intercept: float
 
 
-def fit_toxicity(rows: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                 sample: int = 20_000, most_terms: int = 4_000) -> ToxicityModel:
-    """Fit on about ``sample`` labelled rows at most (``label`` 0 or 1); null labels are left out.
+def near_copy_key(text: str | None) -> int:
+    """The smallest hash of three words in a row: near copies mostly share it, other texts hardly ever."""
+    words = (text or "").lower().split()
+    return min(xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))) >> 1
+
+
+def sample_texts(rows: DataFrame, text: str, label: str, size: int) -> DataFrame:
+    """One row for each text and label, near copies merged, from about ``size`` distinct rows at most.
+
+    A hash of the text picks the rows, so copies of a text don't crowd out others.
+    """
+    texts = rows.agg(F.approx_count_distinct(F.xxhash64(text, label), 0.02)).first()[0]
+    picked = rows.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < min(1.0, size / max(1, texts)) * 1_000_000).distinct()
+
+    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(list(map(near_copy_key, batch.to_pylist())), pa.int64())
+
+    return picked.groupBy(label, F.arrow_udf(keys, "long")(F.col(text)).alias("near")).agg(F.min(text).alias(text)).select(text, label)
+
+
+def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", sample: int = 20_000, most_terms: int = 4_000) -> ToxicityModel:
+    """Fit on about ``sample`` labelled texts at most (``label`` 0 or 1); null labels are left out.
 
+    Copies and near copies of a text with the same label count once, so that no text outweighs
+    the others.
     The sample bounds the time to fit, the terms bound what is sent to the executors.
     Without a toxic or without a clean row, every score is the smoothed share of toxic rows.
     """
-    rows = durable(bounded_sample(rows.where(F.col(label).isin(0, 1)).select(key, text, F.col(label).cast("int").alias(label)), key, sample))
+    labelled = rows.where(F.col(label).isin(0, 1)).select(text, F.col(label).cast("int").alias(label))
+    rows = durable(sample_texts(labelled, text, label, sample))
     terms = mine_terms(rows, text, label, most_terms)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -134,6 +134,18 @@ def test_toxic_words_are_learned(spark):
     assert toxicity.score_toxicity(df.limit(1), nothing).first()["toxicity"] == pytest.approx(0.5)
 
 
+def test_copies_do_not_hide_toxic_words(spark):
+    """Made-up insults; one toxic text is there in very many copies and near copies."""
+    vocabulary = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("amo", "elu", "iro", "ona")]
+    bad = ["grubbel", "snorkwit", "fleemsod"]
+    rows = [(prose(i, 80, vocabulary) + (f" {bad[i % 3]} {vocabulary[i % 48]}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
+    copied = f"{prose(500, 40, vocabulary)} {' '.join(bad)} {prose(501, 40, vocabulary)}"
+    rows += [(copied, 1)] * 300 + [(f"{copied} {vocabulary[i % 48]} {i}", 1) for i in range(300)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(df)).collect():
+        assert (r["toxicity"] >= 0.5) == (r["toxic"] == 1)
+
+
 def test_label_model_ignores_noisy_voters():
     """Two voters follow the label, one votes at random."""
     rng = np.random.default_rng(1)
