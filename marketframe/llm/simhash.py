@@ -177,3 +177,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     prints = durable(with_fingerprints(df.select(key, text), shingle, text).select(key, "fingerprint"))
     classes = durable(prints.groupBy("fingerprint").agg(F.min(key).alias("rep")))
     return prints.join(group_fingerprints(classes), "fingerprint").select(key, "fingerprint", "component_id")
+
+
+def first_of_groups(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
+    """One whole row of ``df`` for each near-duplicate group: the one with the smallest key.
+
+    Null keys come last, and a hash of the row settles ties, so a group without keys keeps a
+    row as well. Rows that are equal in every column count as one.
+    """
+    rows = df.withColumn("_row", F.struct(F.xxhash64(*df.columns).alias("a"), F.xxhash64(F.lit(1), *df.columns).alias("b")))
+    prints = with_fingerprints(rows.select(key, text, "_row"), shingle, text)
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.col("_row").alias("row"))
+    classes = durable(prints.groupBy("fingerprint").agg(F.min(order).alias("rep")))
+    firsts = group_fingerprints(classes).select(F.col("component_id.row").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
