@@ -131,15 +131,20 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def captured_payloads(records: DataFrame) -> DataFrame:
     """Records with ``payload_bytes`` and ``payload_digest``, revisits taking their original's.
 
-    A revisit whose original is missing has null in both.
+    A revisit whose original is missing has null in both. Where responses share an id, the
+    original is the one with the revisit's digest.
     """
     response = F.col("record_type") == "response"
     own = durable(records.select(
-        "record_id", "record_type", "uri", "refers_to", F.coalesce("refers_to", "record_id").alias("original"),
+        "record_id", "record_type", "uri", "refers_to", "digest",
         F.when(response, F.length("payload")).cast("long").alias("payload_bytes"),
         F.when(response, F.sha1("payload")).alias("payload_digest"),
     ))
-    originals = own.where(response).dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("original"), "payload_bytes", "payload_digest",
+    originals = own.where(response).dropDuplicates(["record_id", "digest"]).select(
+        F.col("record_id").alias("refers_to"), F.col("digest").alias("_digest"), "payload_bytes", "payload_digest",
     )
-    return own.drop("payload_bytes", "payload_digest").join(originals, "original", "left").drop("original")
+    same = F.coalesce(F.col("digest") == F.col("_digest"), F.lit(True))
+    revisits = own.where(~F.coalesce(response, F.lit(False))).drop("payload_bytes", "payload_digest").alias("r").join(
+        originals.alias("o"), (F.col("r.refers_to") == F.col("o.refers_to")) & same, "left",
+    ).select("record_id", "record_type", "uri", "r.refers_to", "payload_bytes", "payload_digest")
+    return own.where(response).drop("digest").unionByName(revisits)

@@ -55,6 +55,17 @@ def test_archives_round_trip(spark, tmp_path):
     assert payloads["8"] == tricky and payloads["3"] == same and payloads["1"] == ""
 
 
+def test_responses_keep_their_own_payloads(spark, tmp_path):
+    """Pages that share an id or have none, and a revisit of one that shares its id."""
+    pages = [(5, "a" * 1500), (5, "b" * 1200), (5, "c"), (None, "dd"), (None, "eee"), (4, "b" * 1200), (3, "a" * 1500)]
+    df = spark.createDataFrame([(k, "u", html) for k, html in pages], "page_id long, url string, html string")
+    path = str(tmp_path / "archives")
+    warc.write_archives(warc.resolve_revisits(df, "page_id", "html"), path, "page_id", "url", "html")
+    got = [(r["record_id"], r["payload_bytes"], r["payload_digest"]) for r in warc.captured_payloads(warc.read_archives(spark, path)).collect()]
+    expected = [(None if k is None else str(k), len(html), hashlib.sha1(html.encode()).hexdigest()) for k, html in pages]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+
+
 def test_nearest_rows_are_found(spark):
     """Recall against all distances, with copies, unusable vectors and other lengths among the rows."""
     rng = np.random.default_rng(2)
