@@ -8,20 +8,21 @@ probability, dealt out as the shorter states say. So do all words of the trainin
 the empty context, by their frequency, and words never seen share one symbol. The
 probabilities of all next symbols add up to one in every state.
 
-Counts come from the whole training corpus, by one shuffle for each context length. Only
-words, contexts and successors with a least share of all tokens enter the tree, so its size
-is bounded at every corpus size. The rarer words of a text are joined with their counts.
+Counts come from the whole training corpus, by one shuffle for each context length. Every
+word sequence that is there twice can enter the tree. A text's score is a sum of one weight
+for each of its sequences (see ``fit_weights``), so the tree stays a table at every corpus
+size: only its most frequent part goes to the executors, and the rest is joined.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,10 @@ from marketframe.llm.common import durable
 _HELD_WORDS = 300_000
 _HELD_TOKENS = 1_000_000
 _DISCOUNT = 0.5
-_WIDE = 1 << 24  # above every word number
+_DEPTH = 3  # words in the longest context
+_BITS = 1 << 28
+_BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+_END = b" end"  # no word has a space
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -58,67 +62,50 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted number is in the sorted ``keys``; -1 if it isn't."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class WordHashes(dict):
+    """Maps a word to the number that Spark's ``xxhash64`` gives it; words are remembered for a while."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _HELD_WORDS:
+            self.clear()
+        self[word] = number = xxhash.xxh64_intdigest(word, 42)
+        return number
 
-@dataclass
-class Level:
-    """The contexts of one length, and the words that follow them.
 
-    A context's key is the number of the context without its last word, times ``_WIDE``,
-    plus that word. A successor's key is the context's number, times ``_WIDE``, plus the word.
-    ``leave`` is what the leftover probability is scaled by. All values are log10.
-    """
-
-    contexts: np.ndarray
-    leave: np.ndarray
-    successors: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-
-@dataclass
-class SuffixTree:
-    """``numbers`` of the common words, the most frequent first; the end's is ``end``."""
+def sequences(texts: list[list[bytes]], hashes: WordHashes, longest: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Hashes of all word sequences of up to ``longest`` words in texts, one text after another.
 
-    numbers: dict[bytes, int]
-    scores: np.ndarray
-    levels: list[Level]
+    Returns each token's place in its text, and for each length the hash of the sequence that
+    ends at each token. It holds only where the place is at least the length less one. Each
+    text has an end as its last token.
+    """
+    sizes = np.array([len(found) + 1 for found in texts])
+    tokens = np.fromiter((hashes[w] for found in texts for w in (*found, _END)), np.uint64, sizes.sum())
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = [tokens]
+    for _ in range(longest - 1):
+        before = np.concatenate([found[-1][:1], found[-1][:-1]])
+        found.append((before ^ (before >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    return place, [x.view(np.int64) for x in found]
 
-    @property
-    def end(self) -> int:
-        return len(self.numbers)
 
-    def number(self, found: list[bytes]) -> np.ndarray:
-        """Numbers of a text's words and its end; -1 for words that are not common."""
-        get = self.numbers.get
-        return np.array([*(get(w, -1) for w in found), self.end], np.int64)
+def bitmap(table: DataFrame) -> np.ndarray:
+    """A bit for each ``gram`` of a table, by its low bits. Its size is the same for every table.
 
-    def states(self, tokens: np.ndarray) -> list[np.ndarray]:
-        """For each context length, the context before each token; -1 if it isn't in the tree.
+    A gram whose bit is not set is not in the table; more bits are shared in larger tables.
+    """
+    bit = F.pmod("gram", F.lit(_BITS))
+    parts = table.groupBy(F.floor(bit / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(bit % _BITMAP).alias("bits"))
+    bits = np.zeros(_BITS // 8, np.uint8)
+    for r in parts.toLocalIterator():
+        bits[r["part"] * _BITMAP // 8:(r["part"] + 1) * _BITMAP // 8] = np.frombuffer(r["bits"], np.uint8)
+    return bits
 
-        ``tokens`` are whole texts, one after another. No context reaches past an end.
-        """
-        last = np.concatenate([[-1], np.where(tokens == self.end, -1, tokens)[:-1]])
-        found: list[np.ndarray] = []
-        for level in self.levels:
-            before = np.concatenate([[-1], found[-1][:-1]]) if found else np.zeros(len(tokens), np.int64)
-            found.append(_find(level.contexts, np.where((before < 0) | (last < 0), -1, before * _WIDE + last)))
-        return found
 
-    def score(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token; for words that are not common, without their own."""
-        total, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-        for level, state in zip(reversed(self.levels), reversed(self.states(tokens))):
-            at = np.flatnonzero(open_ & (state >= 0))
-            known = _find(level.successors, np.where(tokens[at] < 0, -1, state[at] * _WIDE + tokens[at]))
-            total[at] += np.where(known >= 0, np.append(level.scores, 0)[known], level.leave[state[at]])
-            open_[at[known >= 0]] = False
-        return total + np.where(open_ & (tokens >= 0), self.scores[tokens], 0)
+def may_have(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """Whether each gram's bit is set."""
+    at = grams & (_BITS - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -133,77 +120,72 @@ def _chunks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa
                 first, held, size = i + 1, [], 0
 
 
-def _count_successors(docs: DataFrame, text: str, tree: SuffixTree, frequent: int) -> DataFrame:
-    """How often each frequent word or end follows each of the tree's longest contexts."""
+def count_sequences(docs: DataFrame, text: str, length: int, shorter: np.ndarray) -> DataFrame:
+    """The sequences of ``length`` tokens that are there twice or more.
+
+    Columns are ``gram``, how often it occurs (``n``), and the hashes of it without its last
+    word (``context``) and without its first (``ending``). Both are in the bitmap ``shorter``
+    of the sequences one word shorter that are there twice, or the sequence is not.
+    """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for _, texts in _chunks(batches, 0):
-            tokens = np.concatenate([tree.number(found) for found in texts])
-            state = tree.states(tokens)[-1]
-            counted = (state >= 0) & (tokens >= 0) & ((tokens < frequent) | (tokens == tree.end))
-            keys, n = np.unique(state[counted] * _WIDE + tokens[counted], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["successor", "n"])
+            place, found = sequences(texts, hashes, length)
+            often = may_have(shorter, found[-2])
+            at = np.flatnonzero((place >= length - 1) & often & np.concatenate([[False], often[:-1]]))
+            grams, first, n = np.unique(found[-1][at], return_index=True, return_counts=True)
+            columns = [grams, found[-2][at[first] - 1], found[-2][at[first]], n]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["gram", "context", "ending", "n"])
 
     binary = docs.select(F.col(text).cast("binary"))
-    return binary.mapInArrow(tally, "successor long, n long").groupBy("successor").agg(F.sum("n").alias("n"))
+    return (
+        binary.mapInArrow(tally, "gram long, context long, ending long, n long")
+        .groupBy("gram").agg(F.max("context").alias("context"), F.max("ending").alias("ending"), F.sum("n").alias("n"))
+        .where("n >= 2")
+    )
 
 
-def _settle(tree: SuffixTree, sizes: np.ndarray, contexts: list[tuple[int, ...]], successors: np.ndarray, counts: np.ndarray) -> None:
-    """Fill in the tree's last level: keep the contexts that pass the divergence test.
+def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
+    """The tree as a table: ``gram``, ``n`` and ``weight``.
 
-    ``sizes`` is how often each context occurs. The gain, in nats, must exceed half the
-    logarithm of that for each successor, as the Bayesian information criterion has it.
-    """
-    level = tree.levels.pop()
-    starts = np.searchsorted(successors, np.arange(len(contexts) + 1) * _WIDE)
-    keys, scores = [], []
-    for i, (a, b) in enumerate(zip(starts, starts[1:])):
-        if a == b:
-            continue
-        following, n = successors[a:b] % _WIDE, counts[a:b]
-        own = (n - _DISCOUNT) / sizes[i]
-        # What the shorter states say: score each successor after the context's other words.
-        asked = np.array([[*contexts[i][1:], x] for x in following]).ravel()
-        asked = np.insert(asked, np.arange(0, len(asked), len(contexts[i])), tree.end)
-        usual = 10 ** tree.score(asked)[len(contexts[i])::len(contexts[i]) + 1]
-        left, usual_left = max(1e-12, 1 - own.sum()), max(1e-12, 1 - usual.sum())
-        gain = sizes[i] * (own @ np.log(own / usual) + left * math.log(left / usual_left))
-        if gain > len(following) * math.log(sizes[i]) / 2:
-            keys.append(successors[a:b])
-            scores.append(np.log10(own))
-            level.leave[i] = math.log10(left / usual_left)
-    if keys:
-        level.successors, level.scores = np.concatenate(keys), np.concatenate(scores)
-    tree.levels.append(level)
-
-
-def fit_tree(docs: DataFrame, text: str, common: dict[bytes, int], scores: np.ndarray, total: int,
-             depth: int = 3, least_share: float = 1e-5) -> SuffixTree:
-    """Grow the tree a word of context at a time.
-
-    ``common`` are the words to number, with their counts, the most frequent first, and
-    ``scores`` their log10 probabilities and the end's. Contexts and successors that make up
-    less than ``least_share`` of all ``total`` tokens are left out, so each length has at
-    most ``1 / least_share`` of either.
+    ``tokens`` has each word that occurs twice, and the end: ``gram``, ``n``, and its log10
+    probability in the empty context, ``score``.
+
+    A context stays if the divergence from the next shorter state, in nats, exceeds half the
+    logarithm of its count for each successor, as the Bayesian information criterion has it.
+    A kept context adds its ``leave``, what the leftover probability is scaled by, to a text's
+    score wherever it occurs. A successor that it knows takes that back, and replaces the
+    score that the shorter states give. So a text's score is that of its words alone plus the
+    weights of all its sequences.
     """
-    tree = SuffixTree({word: i for i, word in enumerate(common)}, scores, [])
-    least = max(2.0, least_share * total)
-    sizes = np.array([n for n in common.values() if n >= least])
-    frequent, keys = len(sizes), np.arange(len(sizes))
-    contexts = [(int(i),) for i in keys]
-    for _ in range(depth):
-        if not len(keys):
-            break
-        tree.levels.append(Level(keys, np.zeros(len(keys))))
-        found = _count_successors(docs, text, tree, frequent).where(F.col("n") >= least).orderBy("successor").collect()
-        successors, counts = (np.array([r[c] for r in found], np.int64) for c in ("successor", "n"))
-        _settle(tree, sizes, contexts, successors, counts)
-        longer = successors % _WIDE != tree.end
-        keys, sizes = successors[longer], counts[longer]
-        contexts = [(*contexts[k // _WIDE], int(k % _WIDE)) for k in keys]
-    return tree
-
-
-def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", common_share: float = 2e-6) -> DataFrame:
+    known, parts = durable(tokens), []
+    for length in range(2, _DEPTH + 2):
+        level = durable(
+            count_sequences(docs, text, length, bitmap(known))
+            .join(known.select(F.col("gram").alias("ending"), F.col("score").alias("below")), "ending")
+            .join(known.select(F.col("gram").alias("context"), F.col("n").alias("size")), "context")
+            .select("gram", "context", "n", "size", "below", ((F.col("n") - _DISCOUNT) / F.col("size")).alias("own"))
+        )
+        usual = F.pow(F.lit(10.0), "below")
+        left, usual_left = (F.greatest(F.lit(1e-12), 1 - F.col(c)) for c in ("own", "usual"))
+        gain = F.col("size") * (F.col("gain") + left * F.log(left / usual_left))
+        states = durable(
+            level.groupBy("context", "size").agg(
+                F.sum("own").alias("own"), F.sum(usual).alias("usual"), F.count("*").alias("following"),
+                F.sum(F.col("own") * F.log(F.col("own") / usual)).alias("gain"),
+            ).where(gain > F.col("following") * F.log("size") / 2)
+            .select("context", "size", F.log10(left / usual_left).alias("leave"))
+        )
+        score = F.when(F.col("leave").isNotNull(), F.log10("own")).otherwise(F.col("below"))
+        known = durable(level.join(states.drop("size"), "context", "left").select(
+            "gram", "n", score.alias("score"), (score - F.col("below") - F.col("leave")).alias("weight"),
+        ))
+        parts += [known.where("weight is not null").select("gram", "n", "weight"), states.toDF("gram", "n", "weight")]
+    return durable(reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
+
+
+def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
+                common_share: float = 2e-6, sequence_share: float = 1e-6) -> DataFrame:
     """Score every whole text by a model of the ``training`` rows.
 
     Returns ``key`` and
@@ -219,7 +201,8 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     taken for copies, and each gets a row. Other columns are left out.
 
     Words that make up ``common_share`` of the training tokens are few at any size and go to
-    every executor; the rarer words of each text are joined with their counts.
+    every executor; the rarer words of each text are joined with their counts. The same goes
+    for the tree's word sequences and ``sequence_share``.
     """
     counted = durable(count_words(training, text))
     docs = training.count()
@@ -232,47 +215,71 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     counts = np.array([*common.values(), docs], float)
     bases = np.log10((counts + 0.5) / unit)
     own = np.log10(np.where(counts > 0, (counts - _DISCOUNT) / (total + 1), unseen))
-    tree = fit_tree(training, text, common, own, total)
+    numbers = {word: i for i, word in enumerate([*common, _END])}
+    tokens = counted.where("n >= 2").select(F.xxhash64("word").alias("gram"), "n", F.log10((F.col("n") - _DISCOUNT) / (total + 1)).alias("score"))
+    end = df.sparkSession.range(1).select(F.xxhash64(F.lit(_END.decode())), F.lit(docs).cast("long"), F.lit(float(own[-1])))
+    weights = fit_weights(training, text, tokens.union(end))
+    in_tree = bitmap(weights)
+    is_frequent = F.col("n") >= max(1.0, sequence_share * total)
+    frequent = weights.where(is_frequent).select("gram", "weight").toArrow().sort_by("gram")
+    held, held_weights = (np.append(frequent[c].to_numpy(), 0) for c in ("gram", "weight"))
 
     fields = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     sums_type = pa.struct([(f, pa.int64() if t == "long" else pa.float64()) for f, t in fields.items()])
 
+    names = [key, "word", "gram", "times", "sums"]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch, texts in _chunks(batches, 1):
-            numbers = [tree.number(found) for found in texts]
-            tokens = np.concatenate(numbers)
-            starts = np.cumsum([0, *map(len, numbers[:-1])])
-            known = tokens >= 0
-            sums = [
-                np.diff([*starts, len(tokens)]), np.add.reduceat(known.astype(np.int64), starts) - (docs == 0),
-                np.add.reduceat(np.where(known, bases[tokens], 0), starts), np.add.reduceat(tree.score(tokens), starts),
-            ]
+            sizes = np.array([len(found) + 1 for found in texts])
+            tokens = np.fromiter((numbers.get(w, -1) for found in texts for w in (*found, _END)), np.int64, sizes.sum())
+            starts, owner, known = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes), tokens >= 0
+            score = np.add.reduceat(np.where(known, own[tokens], 0), starts)
+            place, found_grams = sequences(texts, hashes, _DEPTH + 1)
+            for length, grams in enumerate(found_grams, 1):
+                at = np.flatnonzero((place >= length - 1) & may_have(in_tree, grams))
+                slot = np.searchsorted(held[:-1], grams[at])
+                here = (held[slot] == grams[at]) & (slot < len(held) - 1)
+                score += np.bincount(owner[at[here]], held_weights[slot[here]], len(texts))
+                at = at[~here]
+                yield pa.RecordBatch.from_arrays(
+                    [batch[0].take(pa.array(owner[at])), pa.nulls(len(at), pa.string()), pa.array(grams[at]), pa.array(np.ones(len(at), np.int32)), pa.nulls(len(at), sums_type)],
+                    names=names,
+                )
+            sums = [sizes, np.add.reduceat(known.astype(np.int64), starts) - (docs == 0), np.add.reduceat(np.where(known, bases[tokens], 0), starts), score]
             # A text's own row has a word with a space, which no word has.
-            named = pa.array([f" {k}" for k in batch[0].to_pylist()])
+            named = pa.array([f" {k}" for k in batch[0].to_pylist()], pa.string())
+            zeros = np.zeros(len(batch), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch[0], named, pa.array(np.zeros(len(batch), np.int32)), pa.StructArray.from_arrays(list(map(pa.array, sums)), fields=list(sums_type))],
-                names=[key, "word", "times", "sums"],
+                [batch[0], named, pa.array(zeros), pa.array(zeros.astype(np.int32)), pa.StructArray.from_arrays(list(map(pa.array, sums)), fields=list(sums_type))],
+                names=names,
             )
-            rare = [Counter(w for w in found if w not in tree.numbers) for found in texts]
+            rare = [Counter(w for w in found if w not in numbers) for found in texts]
             rows = batch[0].take(pa.array(np.repeat(np.arange(len(rare)), list(map(len, rare)))))
             yield pa.RecordBatch.from_arrays(
-                [rows, pa.array([w for found in rare for w in found], pa.binary()).cast(pa.string()),
+                [rows, pa.array([w for found in rare for w in found], pa.binary()).cast(pa.string()), pa.array(np.zeros(len(rows), np.int64)),
                  pa.array([n for found in rare for n in found.values()], pa.int32()), pa.nulls(len(rows), sums_type)],
-                names=[key, "word", "times", "sums"],
+                names=names,
             )
 
     kind = df.schema[key].dataType.simpleString()
     scanned = df.select(key, F.col(text).cast("binary")).mapInArrow(
-        scan, f"{key} {kind}, word string, times int, sums struct<{','.join(f'{f}:{t}' for f, t in fields.items())}>",
-    )
-    seen = F.coalesce("n", F.lit(0))
+        scan, f"{key} {kind}, word string, gram long, times int, sums struct<{','.join(f'{f}:{t}' for f, t in fields.items())}>",
+    ).alias("s")
+    # Rows of words have gram 0, rows of sequences have no word.
+    rarer = counted.where(~is_common).select("word", F.lit(0).cast("long").alias("gram"), "n", F.lit(None).cast("double").alias("weight")).union(
+        weights.where(~is_frequent).select(F.lit(None).cast("string"), "gram", F.lit(None).cast("long"), "weight"),
+    ).alias("r")
+    same = (F.col("s.gram") == F.col("r.gram")) & F.col("s.word").eqNullSafe(F.col("r.word"))
+    seen, is_word = F.coalesce("n", F.lit(0)), F.col("s.word").isNotNull()
     rare_score = F.when(seen > 0, (seen - _DISCOUNT) / (total + 1)).otherwise(unseen)
-    joined = scanned.join(counted.where(~is_common), "word", "left").groupBy(key).agg(
+    joined = scanned.join(rarer, same, "left").groupBy(F.col(f"s.{key}").alias(key)).agg(
         F.count("sums").alias("copies"),
         F.sum("sums.n_tokens").alias("n_tokens"),
         (F.sum("sums.n_known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("sums.base_score") + F.sum(F.col("times") * F.log10((seen + 0.5) / unit))).alias("base_score"),
-        (F.sum("sums.score") + F.sum(F.col("times") * F.log10(rare_score))).alias("score"),
+        (F.sum("sums.base_score") + F.sum(F.when(is_word, F.col("times") * F.log10((seen + 0.5) / unit)).otherwise(0))).alias("base_score"),
+        (F.sum("sums.score") + F.sum(F.when(is_word, F.col("times") * F.log10(rare_score)).otherwise(F.coalesce("weight", F.lit(0.0))))).alias("score"),
     )
     return joined.select(
         key, *((F.col(f) / F.col("copies")).cast(t).alias(f) for f, t in fields.items()),

@@ -196,9 +196,48 @@ def test_suffix_tree_scores(spark, docs):
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
 
 
-def test_next_word_probabilities_add_up(spark):
-    rows = spark.createDataFrame([("a b a b a c a b",), ("a b c a b",)] * 40, "text string")
-    tree = suffix_tree.fit_tree(rows, "text", {b"a": 280, b"b": 240, b"c": 80}, np.log10(np.array([0.4, 0.35, 0.15, 0.1])), 680)
-    assert any(len(level.successors) for level in tree.levels)
-    for context in ([0], [1], [0, 1], [1, 0], [2, 0]):
-        assert sum(10 ** tree.score(np.array([*context, x]))[-1] for x in range(4)) == pytest.approx(1, abs=1e-6)
+def plain_tree(texts: list[str]):
+    """A function for the probability of a next word after other words, by the tree of all texts."""
+    counts, total = Counter(), 0
+    for words in ([*x.split(), "END"] for x in texts):
+        total += len(words)
+        counts.update(tuple(words[i:j]) for i in range(len(words)) for j in range(i + 1, min(i + 5, len(words) + 1)))
+    distinct, leave, after = sum(len(g) == 1 for g in counts), {}, {}
+    for gram, n in counts.items():
+        if len(gram) > 1 and n >= 2:
+            after.setdefault(gram[:-1], {})[gram[-1]] = (n - 0.5) / counts[gram[:-1]]
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            n = counts[word,]
+            return (n - 0.5) / (total + 1) if n else (0.5 * distinct + 1) / (total + 1)
+        if context not in leave:
+            return chance(context[1:], word)
+        return after[context].get(word) or leave[context] * chance(context[1:], word)
+
+    for context in sorted(after, key=len):
+        own, usual = after[context], {w: chance(context[1:], w) for w in after[context]}
+        left, usual_left = (max(1e-12, 1 - sum(x.values())) for x in (own, usual))
+        gain = sum(p * np.log(p / usual[w]) for w, p in own.items()) + left * np.log(left / usual_left)
+        if counts[context] * gain > len(own) * np.log(counts[context]) / 2:
+            leave[context] = left / usual_left
+    return chance, leave
+
+
+def test_scores_equal_plain_tree(spark):
+    """Sequences seen only twice count, whether they are held by executors or joined."""
+    texts = ["a b a b a c a b", "a b c a b"] * 20 + [prose(i, 40, [f"w{j}" for j in range(300)]) for i in range(30)]
+    texts += ["seen only twice in all"] * 2
+    chance, states = plain_tree(texts)
+    names = {w for x in texts for w in x.split()} | {"END", "never"}
+    assert {1, 2, 3} == set(map(len, states))
+    for context in states:
+        assert sum(chance(context, w) for w in names) == pytest.approx(1, abs=1e-6)
+    asked = [*texts[:2], *texts[40:50], "seen only twice in all", "only twice never in all", "a b never", ""]
+    training = spark.createDataFrame([(x,) for x in texts], "text string")
+    df = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    for share in (1e-6, 0.01, 1.0):
+        got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(df, training, common_share=share, sequence_share=share).collect()}
+        for i, x in enumerate(asked):
+            words = [*x.split(), "END"]
+            assert got[i] == pytest.approx(sum(np.log10(chance(tuple(words[max(0, j - 3):j]), w)) for j, w in enumerate(words)))
