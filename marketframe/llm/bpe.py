@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-_MEMO = 300_000
+_MEMO = 100_000
 _NEVER = (1 << 63) - 1  # above every key
 _LONGEST = 64  # letters of a fragment that is merged together with others
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 1 << 20
 
 
 class Encoder(dict):
@@ -66,7 +66,7 @@ class Encoder(dict):
         plain, texts = [], []
         for run in runs.difference(self):
             text = run.decode()
-            if len(text.split()) == 1 and not self.specials.search(text):
+            if text.split() == [text] and not self.specials.search(text):
                 plain.append(run)
                 texts.append(text)
             else:  # white space beyond ASCII, or special tokens

@@ -53,8 +53,7 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The toxicity model of the labelled documents outside the held-out fold."""
-    labels = labels.select("doc_id", "toxic").where(remainder("doc_id", 5) != 0)
-    return toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(docs, labels.where(remainder("doc_id", 5) != 0))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

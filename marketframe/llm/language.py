@@ -25,11 +25,16 @@ from pyspark.sql import functions as F
 from marketframe.llm.common import durable, bounded_sample
 
 UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]+")
-_MEMO = 200_000
+_RUNS = re.compile(r"[^\W\d_]+")
+_MEMO = 100_000
 _LONGEST = 3
 
 
+def letter_words(text: str | None) -> list[str]:
+    """Lower-case runs of letters. Signs such as ½ and ² may be among letters, but make no word alone."""
+    return [w for w in _RUNS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
+
 @lru_cache(100_000)
 def script(letter: str) -> str:
     """A letter's script, such as LATIN or CYRILLIC: the first word of its Unicode name."""
@@ -89,7 +94,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words: dict[str, Counter] = {}
         for text, language in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-            words.setdefault(language, Counter()).update(_LETTERS.findall((text or "").lower()))
+            words.setdefault(language, Counter()).update(letter_words(text))
         found: Counter = Counter()
         for language, seen in words.items():
             for word, n in seen.items():
@@ -190,7 +195,7 @@ def detect_languages(df: DataFrame, model: LanguageModel, text: str = "text", sw
     in nats. A column that is already called ``language`` is replaced.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
-    most = 6_000_000 // max(1, len(model.languages))  # words whose scores are held at once
+    most = 1_000_000 // max(1, len(model.languages))  # words whose scores are held at once
 
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScorer(model)
@@ -209,8 +214,8 @@ def detect_languages(df: DataFrame, model: LanguageModel, text: str = "text", sw
                     scorer.clear()
 
             waiting = 0
-            for i, x in enumerate(batch.to_pylist() if model.languages else []):
-                if words := _LETTERS.findall((x or "").lower()):
+            for i, x in enumerate((x.as_py() for x in batch) if model.languages else []):
+                if words := letter_words(x):
                     held.append((i, np.fromiter(map(scorer.__getitem__, words), np.int32, len(words)), np.fromiter(map(len, words), np.int32, len(words))))
                     waiting += len(words)
                     if waiting >= most:

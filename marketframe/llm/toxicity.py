@@ -5,8 +5,9 @@
    (shouting, exclamation marks, and so on) are voters too.
 2. A generative label model takes each voter's vote as a noisy reading of the hidden
    label. It starts from the labelled rows and is refined by expectation maximisation on
-   all sampled rows. Voters that agree more than their accuracies explain are correlated
-   and share their weight.
+   these and a sample of unlabelled rows, whose labels it has to infer from how the voters
+   agree. Voters that agree more than their accuracies explain are correlated and share
+   their weight.
 3. A logistic regression over the single terms learns the model's posterior labels. It
    scores every text, and can weigh terms that the voters lump together.
 
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.common import durable
 
 _LETTERS = re.compile(r"[^\W\d_]+")
-_MEMO = 300_000
+_MEMO = 100_000
 LEXICONS = 10
 PATTERNS = {
     "shouting": re.compile(r"\b[A-Z]{4,}\b.*?\b[A-Z]{4,}\b", re.S),
@@ -65,8 +66,8 @@ class TermFinder(dict):
         return sorted({number for numbers in known for number in numbers})
 
 
-def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence: float = 30.0) -> list[str]:
-    """The terms that tell toxic rows best, strongest first, ``most`` at most.
+def mine_terms(rows: DataFrame, text: str, label: str, least_evidence: float = 30.0) -> list[str]:
+    """The terms that tell toxic rows, strongest first.
 
     ``rows`` should have each text once. The evidence is the log-likelihood ratio of a term's
     split between toxic and other rows against the split of all rows. At 30, chance alone
@@ -98,7 +99,7 @@ def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence
     likely = telling(
         rows.select(text, label).mapInArrow(tally, "term string, toxic long, clean long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    ).orderBy(F.desc("evidence"), "term").limit(5 * most)
+    ).orderBy(F.desc("evidence"), "term")
     ranked = [r["term"] for r in likely.collect()]
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,7 @@ def mine_terms(rows: DataFrame, text: str, label: str, most: int, least_evidence
     varied = telling(
         rows.select(text, label).mapInArrow(surroundings, "number int, label int, around string").distinct()
         .groupBy("number").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    ).orderBy(F.desc("evidence"), "number").limit(most)
+    ).orderBy(F.desc("evidence"), "number")
     return [ranked[r["number"]] for r in varied.collect()]
 
 
@@ -176,32 +177,48 @@ def near_copy_key(text: str | None) -> int:
     return min(xxhash.xxh64_intdigest(" ".join(words[i:i + 3])) for i in range(max(1, len(words) - 2))) >> 1
 
 
-def sample_texts(rows: DataFrame, text: str, label: str, size: int) -> DataFrame:
-    """One row for each text and label, near copies merged, from about ``size`` distinct rows at most.
+def sample_texts(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, size: int) -> DataFrame:
+    """Distinct texts with a label, about ``size`` at most, and half as many without one, where ``label`` is null.
 
-    A hash of the text picks the rows, so copies of a text don't crowd out others.
+    A hash of the text picks them, so copies of a text don't crowd out others. Only hashes
+    and keys are shuffled; the texts are fetched for the rows picked.
     """
-    texts = rows.agg(F.approx_count_distinct(F.xxhash64(text, label), 0.02)).first()[0]
-    picked = rows.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < min(1.0, size / max(1, texts)) * 1_000_000).distinct()
-
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias(label))
+    texts = (
+        docs.select(key, F.xxhash64(text).alias("_hash")).join(known, key, "left")
+        .groupBy("_hash", label).agg(F.min(key).alias(key))
+    )
+    texts = durable(texts.where(F.col(key).isNotNull()))
+    found = texts.agg(F.count(label), F.count_if(F.col(label).isNull())).first()
+    share = F.when(F.col(label).isNull(), size / 2 / max(1, found[1])).otherwise(size / max(1, found[0]))
+    picked = texts.where(F.pmod("_hash", F.lit(1_000_000)) < share * 1_000_000)
+    # As many rows as the sample has, whatever the size of the corpus.
+    return (
+        docs.select(key, text, F.xxhash64(text).alias("_hash")).join(F.broadcast(picked), [key, "_hash"])
+        .select(text, label)
+    )
+
+
+def merge_near_copies(rows: DataFrame, text: str, label: str) -> DataFrame:
+    """One row for each label and group of near copies."""
     def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(list(map(near_copy_key, batch.to_pylist())), pa.int64())
 
-    return picked.groupBy(label, F.arrow_udf(keys, "long")(F.col(text)).alias("near")).agg(F.min(text).alias(text)).select(text, label)
+    return rows.groupBy(label, F.arrow_udf(keys, "long")(F.col(text)).alias("near")).agg(F.min(text).alias(text)).select(text, label)
 
 
-def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", sample: int = 20_000, most_terms: int = 4_000) -> ToxicityModel:
-    """Fit on about ``sample`` labelled texts at most (``label`` 0 or 1); null labels are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+                 sample: int = 20_000) -> ToxicityModel:
+    """Fit on about ``sample`` labelled texts at most, and half as many unlabelled ones.
 
-    Copies and near copies of a text with the same label count once, so that no text outweighs
-    the others.
-    The sample bounds the time to fit, the terms bound what is sent to the executors.
+    ``labels`` names rows of ``docs`` by ``key``; ``label`` is 0 or 1, and other values count
+    as no label. Copies and near copies of a text with the same label count once, so that no
+    text outweighs the others. Rows without a key aren't learned from.
     Without a toxic or without a clean row, every score is the smoothed share of toxic rows.
     """
-    labelled = rows.where(F.col(label).isin(0, 1)).select(text, F.col(label).cast("int").alias(label))
-    rows = durable(sample_texts(labelled, text, label, sample))
-    terms = mine_terms(rows, text, label, most_terms)
+    rows = durable(merge_near_copies(sample_texts(docs, labels, key, text, label, sample), text, label))
+    terms = mine_terms(rows.where(F.col(label).isNotNull()), text, label)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = TermFinder(terms)
@@ -215,13 +232,15 @@ def fit_toxicity(rows: DataFrame, text: str = "text", label: str = "toxic", samp
 
     voted = durable(rows.select(text, label).mapInArrow(vote, f"terms array<int>, votes int, {label} int"))
     # As many patterns as the voters allow at most.
-    seen = voted.groupBy("votes").agg(F.sum(label).alias("toxic"), F.count("*").alias("n")).collect()
-    toxic, n = (np.array([r[c] for r in seen], float) for c in ("toxic", "n"))
-    if not terms or not 0 < toxic.sum() < n.sum():
-        share = (toxic.sum() + 0.5) / (n.sum() + 1)
+    seen = voted.groupBy("votes").agg(
+        F.count_if(F.col(label) == 1).alias("toxic"), F.count_if(F.col(label) == 0).alias("clean"), F.count("*").alias("n"),
+    ).collect()
+    toxic, clean, n = (np.array([r[c] for r in seen], float) for c in ("toxic", "clean", "n"))
+    if not terms or not toxic.sum() or not clean.sum():
+        share = (toxic.sum() + 0.5) / (toxic.sum() + clean.sum() + 1)
         return ToxicityModel([], np.zeros(0), float(np.log(share / (1 - share))))
     patterns = np.array([[r["votes"] >> i & 1 for i in range(LEXICONS + len(PATTERNS))] for r in seen], float)
-    posterior = label_model(patterns, n, toxic, n - toxic)
+    posterior = label_model(patterns, n, toxic, clean)
     belief = F.element_at(F.create_map(*(F.lit(x) for r, p in zip(seen, posterior) for x in (r["votes"], float(p)))), F.col("votes"))
 
     vector = F.udf(lambda found: Vectors.sparse(len(terms), found, [1.0] * len(found)), VectorUDT())

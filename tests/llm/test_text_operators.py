@@ -14,7 +14,7 @@ from tokenizers import Tokenizer, models
 from marketframe.llm import bpe, contamination, language, simhash, suffix_tree, toxicity, unigram_counts
 
 # Made up for the tests, odd scripts, controls and a spelled-out special token included.
-ODD = [None, "", " \t\n", "one", "Élan vital, DON'T! 1234", "中文字 ไทย 😀😀", "a<|endoftext|>b", "x" * 5000, "a\x00b\x85c　d", "one"]
+ODD = [None, "", " \t\n", "one", "\u00a0hello wo\u2003rld\u00a0 \u3000x", "Élan vital, DON'T! 1234", "中文字 ไทย 😀😀", "a<|endoftext|>b", "x" * 5000, "a\x00b\x85c　d", "one"]
 SCHEMA = "doc_id long, text string, fingerprint string, hits int"
 
 
@@ -44,6 +44,16 @@ def test_bpe_equals_library(docs, definition):
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_of_rare_white_space(spark, definition):
+    """White space beyond ASCII at the start, the end and inside of words, among plain texts."""
+    rng, library = random.Random(4), Tokenizer.from_str(definition)
+    spaces = [" ", "\u00a0", "\u2003", "\u3000", "\x85", "\u2028", "\n"]
+    texts = ["".join(rng.choice(spaces) + rng.choice(["hello", "wörld", "x", "", "12", "don't"]) for _ in range(rng.randrange(12))) for _ in range(400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for r in bpe.encode(df, definition).collect():
+        assert r["token_ids"] == library.encode(r["text"], add_special_tokens=False).ids, r["text"]
+
+
 def test_unigram_counts_equal_library(docs):
     pieces = [("<unk>", 0.0), ("▁", -3.0), *((c, -4.0) for c in "abeltxowr"), ("on", -5.0), ("ne", -5.0), ("▁on", -8.0), ("long", -9.0), ("xx", -8.0)]
     pieces += [(f"<0x{i:02X}>", -50.0) for i in range(256)]
@@ -127,10 +137,10 @@ def test_toxic_words_are_learned(spark):
     rows = [(i, prose(i, 80, vocabulary) + (f" {bad[i % 3]} {vocabulary[i % 48]}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     rows += [(900, None, 0), (901, "", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(df.where("doc_id % 4 != 1"))
+    model = toxicity.fit_toxicity(df, df.where("doc_id % 4 != 1"))
     for r in toxicity.score_toxicity(df, model).collect():
         assert 0 <= r["toxicity"] <= 1 and (r["toxicity"] >= 0.5) == (r["toxic"] == 1)
-    nothing = toxicity.fit_toxicity(df.limit(0))
+    nothing = toxicity.fit_toxicity(df.limit(0), df.limit(0))
     assert toxicity.score_toxicity(df.limit(1), nothing).first()["toxicity"] == pytest.approx(0.5)
 
 
@@ -142,7 +152,7 @@ def test_copies_do_not_hide_toxic_words(spark):
     copied = f"{prose(500, 40, vocabulary)} {' '.join(bad)} {prose(501, 40, vocabulary)}"
     rows += [(copied, 1)] * 300 + [(f"{copied} {vocabulary[i % 48]} {i}", 1) for i in range(300)]
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
-    for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(df)).collect():
+    for r in toxicity.score_toxicity(df, toxicity.fit_toxicity(df, df)).collect():
         assert (r["toxicity"] >= 0.5) == (r["toxic"] == 1)
 
 
@@ -163,10 +173,10 @@ def test_languages_and_spans(spark):
     rows = [(i, prose(i, 40, words[lang]), lang) for lang in words for i in range(100 * len(lang) + ord(lang[0]), 100 * len(lang) + ord(lang[0]) + 20)]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     mixed = prose(1, 30, words["aa"]) + ". " + prose(2, 50, words["bb"])
-    asked = spark.createDataFrame([(1, mixed), (2, None), (3, "12 34!"), (4, "мир"), (5, "Kimo")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, mixed), (2, None), (3, "12 34!"), (4, "мир"), (5, "Kimo"), (6, "½ ²")], "doc_id long, text string")
     got = {r["doc_id"]: r["language"] for r in language.detect_languages(asked, model).collect()}
     assert [(s["lang"], s["start"], s["end"]) for s in got[1]["spans"]] == [("aa", 0, 30), ("bb", 30, 80)]
-    assert [got[i]["lang"] for i in range(1, 6)] == ["bb", "und", "und", "ru", "aa"]
+    assert [got[i]["lang"] for i in range(1, 7)] == ["bb", "und", "und", "ru", "aa", "und"]
 
 
 def test_viterbi_equals_full_search():
