@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.llm import bpe, contamination, hilbert_shards, language, neighbours, simhash, suffix_tree, toxicity, unigram_counts, warc
+from marketframe.llm import (
+    bpe, contamination, hilbert_shards, language, lexical_search, line_runs, neighbours, simhash, spelling, suffix_tree, toxicity,
+    unigram_counts, warc,
+)
 from marketframe.llm.common import remainder
 from marketframe.sources.sinks import new_run_folder
 from marketframe.sources.tables import read_table
@@ -127,3 +130,22 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = remainder("doc_id", 5) == 1
     return suffix_tree.score_texts(docs, docs.where(~held_out)).withColumn("held_out", held_out)
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that documents with smaller ids have, as a digest."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_runs.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The words of all documents, with some typing slips put in, traced to their usual forms."""
+    words = spelling.count_words(read_table(spark, root, "documents"), slip_every=199).where("n >= 5")
+    return spelling.variant_groups(words).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
