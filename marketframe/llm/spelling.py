@@ -5,7 +5,9 @@ only one of two bigrams that don't overlap. So two such bigrams of a word, its p
 both be missing in a near word. They are the rarest that can be had, chosen among the word's
 rare bigrams (its prefix) by dynamic programming. Pivots are looked up in the prefixes of
 other words, at the places and word lengths that one edit allows, and every match is
-verified. Which of two words has to bring the pivot depends on whose prefix ends first.
+verified. Which of two words has to bring the pivot depends on whose prefix ends first. The
+edit is on one side of the shared bigram, so the letters on its other side must be equal.
+They are part of the lookup, which keeps common bigrams from matching many strangers.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ _HELD_WORDS = 200_000
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 _PIVOTS = 2
 _PREFIX = 3  # of three bigrams at different places, two don't overlap
-#: How length and place of a shared bigram may change from one word to a near one.
-_SHIFTS = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
+#: How length and place of a shared bigram may change from one word to a near one, and whether the start stays.
+_SHIFTS = [(0, 0, True), (0, 0, False), (1, 0, True), (1, 1, False), (-1, 0, True), (-1, -1, False)]
 
 
 def slip(key: int | None, word: bytes, every: int) -> bytes:
@@ -119,12 +121,17 @@ def near_words(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["word", "size", "last", "gram", "at", "pivot"])
 
     signed = durable(words.select("word").mapInArrow(sign, "word string, size int, last int, gram int, at int, pivot boolean"))
-    shifts = F.explode(F.array(*(F.struct(F.lit(a).alias("size"), F.lit(b).alias("at")) for a, b in _SHIFTS)))
-    pivots = signed.where("pivot").select("word", "last", "gram", "size", "at", shifts.alias("by")).select(
+    kept = F.when(F.col("by.start"), F.expr("substring(word, 1, at)")).otherwise(F.expr("substring(word, at + 3)"))
+    shifts = F.explode(F.array(*(F.struct(F.lit(a).alias("size"), F.lit(b).alias("at"), F.lit(c).alias("start")) for a, b, c in _SHIFTS)))
+    pivots = signed.where("pivot").select("*", shifts.alias("by")).select(
         "word", "last", "gram", (F.col("size") + F.col("by.size")).alias("size"), (F.col("at") + F.col("by.at")).alias("at"),
+        F.col("by.start").alias("start"), F.xxhash64(kept).alias("kept"),
     )
-    others = signed.select(F.col("word").alias("near"), F.col("last").alias("near_last"), "gram", "size", "at")
-    matches = pivots.join(others, ["gram", "size", "at"]).where("last <= near_last and word != near and levenshtein(word, near, 1) = 1")
+    sides = F.explode(F.array(*(F.struct(F.lit(c).alias("start")) for c in (True, False))))
+    others = signed.select("*", sides.alias("by")).select(
+        F.col("word").alias("near"), F.col("last").alias("near_last"), "gram", "size", "at", F.col("by.start").alias("start"), F.xxhash64(kept).alias("kept"),
+    )
+    matches = pivots.join(others, ["gram", "size", "at", "start", "kept"]).where("last <= near_last and word != near and levenshtein(word, near, 1) = 1")
     pairs = matches.select("word", "near")
     return pairs.union(pairs.select("near", "word")).distinct()
 
