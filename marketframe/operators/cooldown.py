@@ -15,6 +15,9 @@ to one task:
    chunk's true incoming state.
 4. Each (key, chunk) replays its fold from that state in parallel and emits its rows.
 
+The rows of step 1 are written to the checkpoint folder, since the later steps read them
+more than once; so whatever the candidates come from is worked out once.
+
 A cooldown of zero or less suppresses nothing, and no fold is run at all.
 """
 
@@ -26,16 +29,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from marketframe.sources.sinks import checkpoint_root
+
 DEFAULT_CHUNK_BUCKETS = 1024
 
 
 def fold_emitted(times: np.ndarray, cooldown: int, last: int | None = None) -> np.ndarray:
     """Mask of emitted entries among sorted ``times`` given the last emitted time before them."""
     keep = np.zeros(len(times), dtype=bool)
-    for i, t in enumerate(times.tolist()):
-        if last is None or t - last >= cooldown:
-            keep[i] = True
-            last = t
+    following = np.searchsorted(times, times + cooldown, side="left")
+    i = 0 if last is None else int(np.searchsorted(times, last + cooldown, side="left"))
+    while i < len(times):
+        keep[i] = True
+        i = int(following[i])
     return keep
 
 
@@ -43,10 +49,9 @@ def _last_on_path(times: np.ndarray, cooldown: int) -> np.ndarray:
     """For each candidate j: the last candidate on the greedy path that emits j first."""
     n = len(times)
     nxt = np.searchsorted(times, times + cooldown, side="left")
-    last = np.arange(n)
-    for j in range(n - 1, -1, -1):
-        if nxt[j] < n:
-            last[j] = last[nxt[j]]
+    last = np.where(nxt < n, nxt, np.arange(n))
+    while (further := last[last]).tolist() != last.tolist():  # each pass doubles the steps followed
+        last = further
     return last
 
 
@@ -86,22 +91,18 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
              cooldown_us: int, chunk_buckets: int = DEFAULT_CHUNK_BUCKETS) -> DataFrame:
     """Rows of ``df`` that survive the cooldown within each key.
 
-    ``time_us`` is the candidate time in microseconds; ``order`` breaks ties among equal
-    times (the first is the one that may emit); ``ids`` identify a row uniquely within
-    its key.
+    ``time_us`` is the candidate time in microseconds; ``order`` and then ``ids`` break ties
+    among equal times (the first is the one that may emit).
     """
     if cooldown_us <= 0:
         return df
     span = cooldown_us * max(2, int(chunk_buckets))
-    cand = df.select(*keys, time_us.alias("_t"), *dict.fromkeys(order + ids))
-    rank = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *ids)
-    first = (
-        cand.groupBy(*keys, "_t").agg(F.min(rank).alias("_f"))
-        .select(*keys, "_t", F.floor(F.col("_t") / F.lit(span)).cast("long").alias("_chunk"),
-                *[F.col(f"_f.{c}").alias(c) for c in ids])
-    )
+    others = [c for c in df.columns if c not in keys]
+    rank = F.struct(*dict.fromkeys(order + ids))
+    first = df.withColumn("_t", time_us).groupBy(*keys, "_t").agg(F.min_by(F.struct(*others), rank).alias("_r"))
+    checkpoint_root(df.sparkSession)
+    first = first.select(*keys, "_t", F.floor(F.col("_t") / F.lit(span)).cast("long").alias("_chunk"), "_r").checkpoint()
     key_fields = [f for f in first.schema.fields if f.name in keys]
-    id_fields = [f for f in first.schema.fields if f.name in ids]
     longs = ArrayType(LongType())
 
     summary_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_bounds", longs),
@@ -115,7 +116,8 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
         row.update(_chunk=chunk, _bounds=bounds, _outs=outs)
         return pd.DataFrame([row])
 
-    summaries = first.groupBy(*keys, "_chunk").applyInPandas(summarise, summary_schema)
+    times_only = first.drop("_r")
+    summaries = times_only.groupBy(*keys, "_chunk").applyInPandas(summarise, summary_schema)
 
     incoming_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_in", LongType())])
 
@@ -133,17 +135,16 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
 
     incoming = summaries.groupBy(*keys).applyInPandas(chain, incoming_schema)
 
-    out_schema = StructType(key_fields + [StructField("_t", LongType(), True)] + id_fields)
+    out_schema = StructType(key_fields + [StructField("_t", LongType(), True)])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_t", kind="mergesort")
         start = pdf["_in"].iloc[0]
         keep = fold_emitted(pdf["_t"].to_numpy(dtype="int64"), cooldown_us, None if pd.isna(start) else int(start))
-        return pdf.loc[keep, [*keys, "_t", *ids]]
+        return pdf.loc[keep, [*keys, "_t"]]
 
     emitted = (
-        first.join(incoming, [*keys, "_chunk"], "inner")
+        times_only.join(incoming, [*keys, "_chunk"], "inner")
         .groupBy(*keys, "_chunk").applyInPandas(run, out_schema)
     )
-    on = list(dict.fromkeys(keys + ids))
-    return df.join(emitted.select(*on), on, "left_semi").select(*df.columns)
+    return first.join(emitted, [*keys, "_t"], "left_semi").select(*keys, "_r.*").select(*df.columns)

@@ -14,8 +14,7 @@ stored row) so that an incremental run reproduces a full recompute bit for bit.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,40 +95,33 @@ def rsi(df: DataFrame, keys: list[str], period: int = RSI_PERIOD) -> DataFrame:
 # ------------------------------------------------------------------ EMA recurrence
 
 
-def _fold(values, alpha: float, seed: float | None, start: int, out: list) -> float | None:
+def _fold(values: np.ndarray, alpha: float, seed: float | None) -> np.ndarray:
     """e = first non-null value (or the seed), then e += alpha * (x - e); nulls keep e."""
-    e = seed
-    for i in range(start, len(values)):
-        x = values[i]
-        if x is not None and not math.isnan(x):
-            e = x if e is None else e + alpha * (x - e)
-        out[i] = math.nan if e is None else e
-    return e
+    series = pd.Series(values if seed is None else np.concatenate([[seed], values]))
+    folded = series.ewm(alpha=alpha, adjust=False, ignore_na=True).mean().to_numpy()
+    return folded if seed is None else folded[1:]
 
 
 def _ema_frame(pdf: pd.DataFrame, order: list[str], spans: tuple[int, ...], names: tuple[str, ...]) -> pd.DataFrame:
     """EMAs of close, in ``pdf``'s series order; with three spans the third is the EMA of
     the difference of the first two (the MACD signal)."""
     pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-    closes = pdf["close"].astype("float64").tolist()
-    size = len(closes)
-    outs = [[math.nan] * size for _ in spans]
     start, seeds = 0, [None] * len(spans)
-    if FOLDED in pdf.columns and size and pdf[FOLDED].any():
+    if FOLDED in pdf.columns and len(pdf) and pdf[FOLDED].any():
         start = int(pdf[FOLDED].fillna(False).astype(bool).sum())
         first = pdf.iloc[0]
         stored = (SEED_FAST, SEED_SLOW, SEED_SIGNAL)[: len(spans)]
         seeds = [None if pd.isna(first[c]) else float(first[c]) for c in stored]
-        for out, seed in zip(outs, seeds):
-            out[start - 1] = math.nan if seed is None else seed
+    closes = pdf["close"].to_numpy(dtype="float64", na_value=np.nan)[start:]
     alphas = [2.0 / (s + 1.0) for s in spans]
-    _fold(closes, alphas[0], seeds[0], start, outs[0])
+    outs = [_fold(closes, alpha, seed) for alpha, seed in zip(alphas[:2], seeds)]
     if len(spans) == 3:
-        _fold(closes, alphas[1], seeds[1], start, outs[1])
-        line = [f - s for f, s in zip(outs[0], outs[1])]
-        _fold(line, alphas[2], seeds[2], start, outs[2])
-    for name, out in zip(names, outs):
-        pdf[name] = out
+        outs.append(_fold(outs[0] - outs[1], alphas[2], seeds[2]))
+    for name, out, seed in zip(names, outs, seeds):
+        # Rows folded before keep what was stored for the last of them.
+        pdf[name] = np.concatenate([np.full(start, np.nan), out])
+        if start and seed is not None:
+            pdf.loc[start - 1, name] = seed
     return pdf
 
 

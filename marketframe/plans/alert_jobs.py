@@ -88,7 +88,7 @@ def cooled_hits(hits: DataFrame, cooldown_ms: int = RULE_COOLDOWN_MS, time_col:
     """Hits emitted under the cooldown per rule key; ties go in rule then message order
     (by event time) or message then rule order (by arrival time)."""
     order = ["rule_idx", "msg_id"] if time_col == "event_time" else ["msg_id", "rule_idx"]
-    return cooldown(hits, RULE_KEY, F.unix_micros(F.col(time_col)), order, ["msg_id", "rule_idx"],
+    return cooldown(hits.drop("payload"), RULE_KEY, F.unix_micros(F.col(time_col)), order, ["msg_id", "rule_idx"],
                     cooldown_ms * 1000)
 
 
@@ -99,7 +99,7 @@ def rule_cooldown_batch(spark: SparkSession, root: str, cooldown_ms: int = RULE_
 
 def rule_hit_counts(spark: SparkSession, root: str, cooldown_ms: int = RULE_COOLDOWN_MS) -> DataFrame:
     """Hits and emitted alerts per valid rule, zero when none."""
-    hits = _hits(spark, root)
+    hits = _hits(spark, root).select(*HIT_COLUMNS)
     counts = hits.groupBy("rule_idx").agg(F.count(F.lit(1)).alias("hits"))
     emitted = cooled_hits(hits, cooldown_ms).groupBy("rule_idx").agg(F.count(F.lit(1)).alias("emitted"))
     return (

@@ -28,10 +28,13 @@ TICK_COLUMNS = ["msg_id", "arrived_at", "symbol", "source", "asset_class", "even
 def _decoded(messages: DataFrame) -> DataFrame:
     # The parse sits behind a one-element explode: filters on its fields cannot be pushed
     # below a generator, so each message is parsed once instead of once per predicate.
-    # Inside brackets, text after the object or a second object spoils the parse or adds an
-    # element; by itself it would go unnoticed.
-    found = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{ENVELOPE_SCHEMA}>", _JSON_OPTIONS)
-    only = F.transform(F.array(found), lambda x: F.when(F.size(x) == 1, x[0]))
+    # As the first of two elements, of which the second holds a hash of the message: text after
+    # the object or a second object, brackets included, loses the second element or moves it.
+    # By itself, such text would go unnoticed.
+    seal = F.xxhash64("value").cast("string")
+    sealed = F.concat(F.lit("["), F.col("value"), F.lit(',{"event_type":"'), seal, F.lit('"}]'))
+    found = F.from_json(sealed, f"array<{ENVELOPE_SCHEMA}>", _JSON_OPTIONS)
+    only = F.transform(F.array(found), lambda x: F.when((F.size(x) == 2) & (x[1]["event_type"] == seal), x[0]))
     return messages.select("*", F.explode(only).alias("_env"))
 
 
@@ -60,7 +63,13 @@ def payload_numbers(payload_text: Column, message: Column) -> Column:
 
 
 def with_reason(messages: DataFrame) -> DataFrame:
-    """Messages with ``_env`` (decoded envelope) and ``reason`` (null when decodable)."""
+    """Messages with ``_env`` (decoded envelope) and ``reason`` (null when decodable).
+
+    Messages that have them already are returned as they are, so a job can decode once and
+    then take both ``envelopes`` and ``quarantine``.
+    """
+    if "_env" in messages.columns:
+        return messages
     return _decoded(messages).withColumn("reason", _reason())
 
 

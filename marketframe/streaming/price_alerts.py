@@ -1,37 +1,39 @@
 """Live price alerts on Structured Streaming.
 
-tick stream -> decode (bad messages to a quarantine table) -> price snapshots -> match the
-rules validated at start (stream-static broadcast join) -> per-key cooldown state ->
-Markdown text -> alerts table and chat outbox, each micro-batch written under its batch
-id so a retried batch replaces its own output. Every query has a checkpoint, so a stopped
-job restarts where it left off with no alert lost or repeated.
-
-Timing: by default the cooldown runs on the message's event time behind a watermark, so
-the result equals the batch job whatever the arrival order, as long as no message is
-later than ``watermark_delay``. ``time_col="arrived_at"`` times everything by landing
-time, as a live feed without reliable clocks would.
+Each micro-batch of the tick stream is decoded once: bad messages go to a quarantine table,
+and price snapshots are matched with the rules, which are validated at the start. The hits
+are cooled down per rule key against those of earlier batches (see ``AlertLedger``), so an
+alert goes out with the batch that brings its message. If a message comes late, however
+late, the alerts that it changes are corrected, and the result is that of the batch job.
+
+All tables are written by batch, and the query has a checkpoint. So a stopped job restarts
+where it left off with no alert lost or repeated.
+
+``time_col`` says which clock counts for the cooldown: the message's own time
+(``event_time``), or its landing time (``arrived_at``), as for a live feed without reliable
+clocks.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketframe import schemas
 from marketframe.functions.text import price_alert_text
 from marketframe.operators import rules as rl
 from marketframe.sources import messages as msg
-from marketframe.sources.sinks import checkpoint_root
+from marketframe.sources.sinks import checkpoint_root as shared_folder
 from marketframe.streaming import outbox as ob
-from marketframe.streaming.cooldown_state import WATERMARKED_STATE, watermarked_cooldown
+from marketframe.streaming.alert_ledger import AlertLedger
 
 log = logging.getLogger(__name__)
 
 RULE_KEY = ["symbol", "field", "operator", "threshold"]
-DEFAULT_WATERMARK_DELAY = "24 hours"
+_FIELDS = "symbol string, field string, operator string, threshold double, t long, msg_id long, rule_idx long, text string"
 
 
 def tick_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -44,101 +46,88 @@ def tick_stream(spark: SparkSession, path: str, glob: str | None = None, max_fil
     return reader.parquet(path)
 
 
-def kafka_tick_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "latest") -> DataFrame:
-    """Tick messages from Kafka topics in the landing layout (needs the Kafka connector)."""
-    raw = (
-        spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-        .option("subscribe", topics).option("startingOffsets", starting_offsets).load()
-    )
+def kafka_messages(raw: DataFrame) -> DataFrame:
+    """Records of the Kafka source in the landing layout; ``msg_id`` is made of topic, partition and offset."""
     return raw.select(
-        (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.xxhash64("topic", "partition", "offset").alias("msg_id"),
         F.col("topic"), F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("arrived_at"), F.col("value").cast("string").alias("value"),
     )
 
 
+def kafka_tick_stream(spark: SparkSession, brokers: str, topics: str, starting_offsets: str = "latest") -> DataFrame:
+    """Tick messages from Kafka topics (comma-separated) in the landing layout; needs the Kafka connector."""
+    return kafka_messages(
+        spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", topics).option("startingOffsets", starting_offsets).load()
+    )
+
+
 def validated_rules(spark: SparkSession, rules: DataFrame) -> DataFrame:
     """Validate the rules once, log the dropped ones, and freeze the valid ones for the run."""
     for r in rl.dropped_rules(rules).toLocalIterator():
         log.warning("alert rule %s dropped: invalid operator %r", r["rule_idx"], r["operator"])
-    checkpoint_root(spark)
+    shared_folder(spark)
     return rl.valid_rules(rules).checkpoint()
 
 
-def alert_stream(ticks: DataFrame, rules: DataFrame, cooldown_ms: int = 300_000, time_col: str = "event_time",
-                 watermark_delay: str = DEFAULT_WATERMARK_DELAY) -> DataFrame:
-    """Streaming alerts: (msg_id, rule_idx, symbol, <time_col>, text)."""
-    env = msg.envelopes(ticks).withWatermark(time_col, watermark_delay)
-    snaps = msg.flatten_ticks(env, keep_payload=True)
-    hits = rl.match_rules(snaps, rules, broadcast_rules=True)
-    order = ("rule_idx", "msg_id") if time_col == "event_time" else ("msg_id", "rule_idx")
-    cands = hits.select(
-        *RULE_KEY, F.unix_micros(F.col(time_col)).alias("_t"), F.col(order[0]).alias("_o1"),
-        F.col(order[1]).alias("_o2"), "msg_id", "rule_idx",
-        # The watermarked column itself must reach the state operator for event-time timeouts.
-        F.col(time_col),
-        price_alert_text(F.col("symbol"), F.col("ts_text"), F.col("message"), F.col("price"),
-                         F.col("pct_change")).alias("text"),
-    )
-    payload = ["msg_id", "rule_idx", "text"]
-    out_schema = (
-        "symbol string, field string, operator string, threshold double, _t long, msg_id long, rule_idx long, text string"
-    )
-    emitted = cands.groupBy(*RULE_KEY).applyInPandasWithState(
-        watermarked_cooldown(RULE_KEY, payload, cooldown_ms * 1000), out_schema, WATERMARKED_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+def alert_ledger(spark: SparkSession, out_root: str, cooldown_ms: int = 300_000, time_col: str = "event_time") -> AlertLedger:
+    """The price alerts kept below ``out_root``."""
+    order = ["rule_idx", "msg_id"] if time_col == "event_time" else ["msg_id", "rule_idx"]
+    return AlertLedger(spark, f"{out_root}/alerts", _FIELDS, RULE_KEY, ["msg_id", "rule_idx"], order, cooldown_ms * 1000)
+
+
+def alert_candidates(decoded: DataFrame, rules: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """Rule hits of decoded messages, as candidates of the ledger."""
+    hits = rl.match_rules(msg.flatten_ticks(msg.envelopes(decoded), keep_payload=True), rules)
+    text = price_alert_text(F.col("symbol"), F.col("ts_text"), F.col("message"), F.col("price"), F.col("pct_change"))
+    return hits.select(*RULE_KEY, F.unix_micros(F.col(time_col)).alias("t"), "msg_id", "rule_idx", text.alias("text"), F.lit(True).alias("valid"))
+
+
+def run_batches(stream: DataFrame, take: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, every: str):
+    """Start a query that hands each micro-batch to ``take`` with its number, from 1 on."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": every}
+    return (
+        stream.writeStream.foreachBatch(lambda batch, number: take(batch, number + 1))
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
-    return emitted.select("msg_id", "rule_idx", "symbol", F.timestamp_micros("_t").alias(time_col), "text")
 
 
 def run_price_alerts(spark: SparkSession, ticks: DataFrame, rules: DataFrame, out_root: str, checkpoint_root: str,
                      chat_id: str | None = None, cooldown_ms: int = 300_000, time_col: str = "event_time",
-                     watermark_delay: str = DEFAULT_WATERMARK_DELAY, available_now: bool = True,
-                     console: bool = False):
-    """Start the alert and quarantine queries; with ``available_now`` run them to the end of the input.
+                     available_now: bool = True, console: bool = False, past: DataFrame | None = None) -> list:
+    """Start the alert query; with ``available_now`` it runs to the end of the input.
 
     Writes ``<out_root>/alerts``, ``<out_root>/outbox`` (when ``chat_id`` is given) and
-    ``<out_root>/quarantine``; with ``console`` each alert's text is also printed.
-    Returns the started queries.
+    ``<out_root>/quarantine``; with ``console`` each alert's text is also printed. Messages
+    of the ``past`` are handled in one batch before the stream starts, and the stream goes on
+    from there; leave them out when restarting. Returns the started queries.
     """
     frozen = validated_rules(spark, rules)
-    alerts = alert_stream(ticks, frozen, cooldown_ms, time_col, watermark_delay)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_root}/alerts/batch={batch_id}")
-        if chat_id:
-            ob.write_batch(ob.outbox_rows(batch, "price", ob.price_alert_id(), chat_id), f"{out_root}/outbox",
-                           "price", batch_id)
-        batch.unpersist()
-
-    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    q_alerts = (
-        alerts.writeStream.foreachBatch(sink).outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/alerts").trigger(**trigger).start()
-    )
-    q_bad = (
-        msg.quarantine(ticks).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine").trigger(**trigger)
-        .start(f"{out_root}/quarantine")
-    )
-    started = [q_alerts, q_bad]
-    if console:
-        started.append(console_sink(alerts.select("text"), f"{checkpoint_root}/console", trigger))
-    return started
+    ledger = alert_ledger(spark, out_root, cooldown_ms, time_col)
 
+    def take(batch: DataFrame, number: int) -> None:
+        decoded = msg.with_reason(batch).persist()
+        msg.quarantine(decoded).write.mode("overwrite").parquet(f"{out_root}/quarantine/batch={number}")
+        changes = ledger.take(alert_candidates(decoded, frozen, time_col), number)
+        publish(changes, out_root, "price", ob.price_alert_id(), chat_id, console, number)
+        decoded.unpersist()
 
-def console_sink(texts: DataFrame, checkpoint: str, trigger: dict):
-    """Print each alert as it is emitted (for operators watching a terminal)."""
-    return (
-        texts.writeStream.format("console").option("truncate", "false").outputMode("append")
-        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    )
+    if past is not None:
+        take(past, 0)
+    return [run_batches(ticks, take, f"{checkpoint_root}/alerts", available_now, "10 seconds")]
+
+
+def publish(changes: DataFrame, out_root: str, kind: str, alert_id, chat_id: str | None, console: bool, number: int) -> None:
+    """Put a batch's changed alerts in the outbox, if there is a destination, and print those to send, if asked for."""
+    if chat_id:
+        ob.write_changes(changes, f"{out_root}/outbox", kind, alert_id, chat_id, number)
+    if console:
+        for r in changes.where("valid").select("text").toLocalIterator():
+            print(r["text"], flush=True)
 
 
 def read_alerts(spark: SparkSession, out_root: str, time_col: str = "event_time") -> DataFrame:
+    """The alerts that stand."""
     schema = schemas.ALERTS if time_col == "event_time" else schemas.ALERTS_BY_ARRIVAL
-    try:
-        return spark.read.schema(schema).parquet(f"{out_root}/alerts").select(*schema.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return alert_ledger(spark, out_root).current().withColumn(time_col, F.timestamp_micros("t")).select(*schema.fieldNames())

@@ -1,104 +1,121 @@
-"""Live volatility bursts on Structured Streaming, as two chained queries.
+"""Live volatility bursts on Structured Streaming.
 
-1. Windows: tick stream -> decode -> price snapshots -> watermark -> sliding-window
-   count/mean/std dev per symbol (built-in aggregates, constant state per window) ->
-   burst gate -> burst records appended to a Parquet staging table as windows close.
-2. Cooldown: the staging table as a stream -> per-symbol state holding the last emitted
-   window end -> Markdown text -> bursts table and chat outbox, written per batch id.
+The prices of each micro-batch are added to a table. The sliding windows that they fall into
+are then worked out anew from all their ticks, by the aggregation of the batch job, and
+those that pass the gate are staged as candidates. They are cooled down per symbol, on
+window ends (see ``AlertLedger``). A late tick, however late, changes its windows, and with
+them the bursts already sent. So the result is that of the batch job.
 
-Spark allows no keyed state function after a streaming aggregation in append mode, hence
-the staging table; it also makes the gated windows durable and inspectable. Windows
-close in watermark order, so they reach the second query in window-end order per symbol.
+On landing time no tick can be late. There a window is looked at once it has closed, and
+its burst is sent once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from marketframe import schemas
 from marketframe.functions.text import burst_text
 from marketframe.operators import volatility as vol
 from marketframe.sources import messages as msg
 from marketframe.streaming import outbox as ob
-from marketframe.streaming.cooldown_state import ORDERED_STATE, ordered_cooldown
-from marketframe.streaming.price_alerts import DEFAULT_WATERMARK_DELAY, console_sink
-
-STAGED = StructType([
-    StructField("symbol", schemas.S, True), StructField("std_dev", schemas.D, True),
-    StructField("mean_price", schemas.D, True), StructField("price_count", LongType(), True),
-    StructField("window_start_ms", LongType(), True), StructField("window_end_ms", LongType(), True),
-])
-VALUES = ["std_dev", "mean_price", "price_count", "window_start_ms", "window_end_ms", "text"]
-
-
-def window_stream(ticks: DataFrame, time_col: str = "event_time", watermark_delay: str = DEFAULT_WATERMARK_DELAY,
-                  size_s: int = vol.WINDOW_SIZE_S, slide_s: int = vol.WINDOW_SLIDE_S, min_ticks: int = vol.MIN_TICKS,
-                  threshold: float = vol.STD_DEV_THRESHOLD) -> DataFrame:
-    """Gated burst records of closed windows."""
-    env = msg.envelopes(ticks).withWatermark(time_col, watermark_delay)
-    stats = vol.window_stats(msg.flatten_ticks(env), time_col, size_s, slide_s)
-    return vol.burst_records(stats, min_ticks, threshold)
-
-
-def burst_stream(staged: DataFrame, cooldown_ms: int = vol.BURST_COOLDOWN_MS) -> DataFrame:
-    """Bursts surviving the per-symbol cooldown on window ends, with text and emit time."""
-    cands = staged.select(
-        "symbol", (F.col("window_end_ms") * 1000).alias("_t"), "std_dev", "mean_price", "price_count",
-        "window_start_ms", "window_end_ms",
-        burst_text(F.col("symbol"), F.col("std_dev"), F.col("price_count"), F.col("mean_price")).alias("text"),
-    )
-    out_schema = StructType([f for f in schemas.BURSTS.fields])
-    return cands.groupBy("symbol").applyInPandasWithState(
-        ordered_cooldown(["symbol"], VALUES, cooldown_ms * 1000, "alert_ts_ms"), out_schema, ORDERED_STATE,
-        "append", "NoTimeout",
-    )
+from marketframe.streaming.alert_ledger import AlertLedger
+from marketframe.streaming.batch_log import BatchLog
+from marketframe.streaming.price_alerts import publish, run_batches
+
+_FIELDS = (
+    "symbol string, t long, std_dev double, mean_price double, price_count long, window_start_ms long, "
+    "window_end_ms long, text string, alert_ts_ms long"
+)
+
+
+def burst_ledger(spark: SparkSession, out_root: str, cooldown_ms: int = vol.BURST_COOLDOWN_MS) -> AlertLedger:
+    """The bursts kept below ``out_root``."""
+    return AlertLedger(spark, f"{out_root}/bursts", _FIELDS, ["symbol"], ["window_start_ms"], [], cooldown_ms * 1000)
+
+
+class BurstWindows:
+    """Turns batches of prices into changed bursts."""
+
+    def __init__(self, spark: SparkSession, out_root: str, by_arrival: bool, size_s: int = vol.WINDOW_SIZE_S,
+                 slide_s: int = vol.WINDOW_SLIDE_S, min_ticks: int = vol.MIN_TICKS, threshold: float = vol.STD_DEV_THRESHOLD,
+                 cooldown_ms: int = vol.BURST_COOLDOWN_MS):
+        self.ledger = burst_ledger(spark, out_root, cooldown_ms)
+        self.prices = BatchLog(spark, f"{out_root}/prices", "symbol string, t long, price double")
+        self.by_arrival, self.size_s, self.slide_s, self.min_ticks, self.threshold = by_arrival, size_s, slide_s, min_ticks, threshold
+        self.clock: int | None = None
+
+    def _placed(self, prices: DataFrame) -> DataFrame:
+        """The symbols and windows of prices."""
+        at = F.timestamp_micros("t")
+        return prices.select("symbol", F.window(at, f"{self.size_s} seconds", f"{self.slide_s} seconds").alias("window")).distinct()
+
+    def take(self, prices: DataFrame, number: int, until: int | None = None) -> DataFrame:
+        """Take in a batch of prices; returns the changed bursts.
+
+        By arrival, windows that end by ``until`` (the newest price's time if not given) have
+        closed, and others wait.
+        """
+        size_us = self.size_s * 1_000_000
+        self.prices.write(prices, number)
+        known = self.prices.read().where(F.col("batch") <= number)
+        span = known.where(F.col("batch") == number).agg(F.min("t").alias("first"), F.max("t").alias("last")).first()
+        if self.by_arrival and self.clock is None:  # after a start or restart
+            self.clock = known.where(F.col("batch") < number).agg(F.max("t")).first()[0]
+        since = min((x for x in (span["first"], self.clock) if x is not None), default=0) - size_us
+        recent = self.prices.read(since).where(F.col("batch") <= number)
+        if self.by_arrival:
+            self.clock = until or max((x for x in (span["last"], self.clock) if x is not None), default=0)
+            end = F.unix_micros("window.end")
+            touched = self._placed(recent).where((end > since + size_us) & (end <= self.clock))
+        else:
+            touched = self._placed(recent.where(F.col("batch") == number))
+        stats = vol.window_stats(recent.withColumn("at", F.timestamp_micros("t")), "at", self.size_s, self.slide_s, only=touched)
+        gate = vol.burst_gate(stats, self.min_ticks, self.threshold)
+        passed = vol.burst_records(stats.withColumn("valid", gate), extra=["valid"], gated=False)
+        # Windows below the gate matter only if they were above it before.
+        staged = self.ledger.candidates.read(since).where(F.col("batch") < number).select("symbol", "window_start_ms").distinct()
+        void = passed.where("not valid").join(staged, ["symbol", "window_start_ms"], "left_semi")
+        text = burst_text(F.col("symbol"), F.col("std_dev"), F.col("price_count"), F.col("mean_price"))
+        changed = passed.where("valid").unionByName(void).select(
+            "*", (F.col("window_end_ms") * 1000).alias("t"), text.alias("text"), F.unix_millis(F.current_timestamp()).alias("alert_ts_ms"),
+        )
+        return self.ledger.take(changed, number)
 
 
 def run_volatility_bursts(spark: SparkSession, ticks: DataFrame, out_root: str, checkpoint_root: str,
-                          chat_id: str | None = None, time_col: str = "event_time",
-                          watermark_delay: str = DEFAULT_WATERMARK_DELAY, cooldown_ms: int = vol.BURST_COOLDOWN_MS,
-                          available_now: bool = True, console: bool = False) -> list:
-    """Run both queries; with ``available_now`` each runs to the end of its input in turn.
-
-    Writes ``<out_root>/staged`` (gated windows), ``<out_root>/bursts`` and, with a
-    ``chat_id``, ``<out_root>/outbox``.
+                          chat_id: str | None = None, time_col: str = "event_time", cooldown_ms: int = vol.BURST_COOLDOWN_MS,
+                          available_now: bool = True, console: bool = False, past: DataFrame | None = None,
+                          past_until=None) -> list:
+    """Start the burst query; with ``available_now`` it runs to the end of the input, and this waits for it.
+
+    Writes ``<out_root>/prices``, ``<out_root>/bursts`` and, with a ``chat_id``,
+    ``<out_root>/outbox``. Messages of the ``past``, all that landed before the time
+    ``past_until``, are handled in one batch before the stream starts; leave them out when
+    restarting. On landing time, a run to the end of the input closes the last windows.
     """
-    trigger = {"availableNow": True} if available_now else {"processingTime": "60 seconds"}
-    staged_root = f"{out_root}/staged"
-    q1 = (
-        window_stream(ticks, time_col, watermark_delay).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/windows").trigger(**trigger).start(staged_root)
-    )
-    if available_now:
-        q1.awaitTermination()
-    staged = spark.readStream.schema(STAGED).parquet(staged_root)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_root}/bursts/batch={batch_id}")
-        if chat_id:
-            ob.write_batch(ob.outbox_rows(batch, "burst", ob.burst_alert_id(), chat_id), f"{out_root}/outbox",
-                           "burst", batch_id)
-        batch.unpersist()
-
-    q2 = (
-        burst_stream(staged, cooldown_ms).writeStream.foreachBatch(sink).outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_root}/cooldown").trigger(**trigger).start()
-    )
-    started = [q1, q2]
-    if console:
-        started.append(console_sink(burst_stream(staged, cooldown_ms).select("text"),
-                                    f"{checkpoint_root}/console", trigger))
+    windows = BurstWindows(spark, out_root, time_col == "arrived_at", cooldown_ms=cooldown_ms)
+    newest = [0]
+
+    def take(batch: DataFrame, number: int, until: int | None = None) -> None:
+        found = msg.flatten_ticks(msg.envelopes(batch)).where("price is not null")
+        prices = found.select("symbol", F.unix_micros(F.col(time_col)).alias("t"), "price")
+        changes = windows.take(prices, number, until)
+        publish(changes, out_root, "burst", ob.burst_alert_id(), chat_id, console, number)
+        newest[0] = number
+
+    if past is not None:
+        take(past, 0, None if past_until is None else int(past_until.timestamp() * 1_000_000))
+    # Even numbers leave room for the batch that closes the last windows.
+    query = run_batches(ticks, lambda batch, number: take(batch, 2 * number), f"{checkpoint_root}/bursts", available_now, "60 seconds")
     if available_now:
-        for q in started[1:]:
-            q.awaitTermination()
-    return started
+        query.awaitTermination()
+        if time_col == "arrived_at":
+            take(spark.createDataFrame([], schemas.TICK_MESSAGES), newest[0] + 1, (1 << 62))
+    return [query]
 
 
 def read_bursts(spark: SparkSession, out_root: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.BURSTS).parquet(f"{out_root}/bursts").select(*schemas.BURSTS.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], schemas.BURSTS)
+    """The bursts that stand."""
+    return burst_ledger(spark, out_root).current().select(*schemas.BURSTS.fieldNames())

@@ -101,7 +101,12 @@ def test_rule_matching(spark, broadcast):
             env(symbol="Z", source="feed", payload={"price": 0}), env(payload={"price": float("nan")}),
             env(symbol="*", payload={"price": 0})]
     ticks = msg.flatten_ticks(msg.envelopes(messages(spark, vals)), keep_payload=True)
-    got = sorted((r.msg_id, r.rule_idx) for r in rl.match_rules(ticks, rl.valid_rules(rs), broadcast).collect())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold if broadcast else "-1")
+    try:
+        got = sorted((r.msg_id, r.rule_idx) for r in rl.match_rules(ticks, rl.valid_rules(rs)).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert got == [(0, 0), (0, 1), (3, 2), (4, 3), (6, 3)]
 
 
