@@ -24,7 +24,7 @@ A cooldown of zero or less suppresses nothing, and no fold is run at all.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
@@ -32,6 +32,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from marketframe.sources.sinks import checkpoint_root
 
 DEFAULT_CHUNK_BUCKETS = 1024
+_LONGS = pa.list_(pa.int64())
 
 
 def fold_emitted(times: np.ndarray, cooldown: int, last: int | None = None) -> np.ndarray:
@@ -108,43 +109,36 @@ def cooldown(df: DataFrame, keys: list[str], time_us: Column, order: list[str],
     summary_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_bounds", longs),
                                               StructField("_outs", longs)])
 
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = np.sort(pdf["_t"].to_numpy(dtype="int64"))
-        chunk = int(pdf["_chunk"].iloc[0])
-        bounds, outs = chunk_summary(times, chunk * span, cooldown_us)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(_chunk=chunk, _bounds=bounds, _outs=outs)
-        return pd.DataFrame([row])
+    def summarise(group: pa.Table) -> pa.Table:
+        chunk = group["_chunk"][0].as_py()
+        bounds, outs = chunk_summary(np.sort(group["_t"].to_numpy()), chunk * span, cooldown_us)
+        row = {**{k: [group[k][0].as_py()] for k in keys}, "_chunk": [chunk], "_bounds": [bounds], "_outs": [outs]}
+        return pa.table([pa.array(v, t) for v, t in zip(row.values(), [*(group.schema.field(k).type for k in keys), pa.int64(), _LONGS, _LONGS])], list(row))
 
     times_only = first.drop("_r")
-    summaries = times_only.groupBy(*keys, "_chunk").applyInPandas(summarise, summary_schema)
+    summaries = times_only.groupBy(*keys, "_chunk").applyInArrow(summarise, summary_schema)
 
     incoming_schema = StructType(key_fields + [StructField("_chunk", LongType()), StructField("_in", LongType())])
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk", kind="mergesort")
+    def chain(group: pa.Table) -> pa.Table:
+        group = group.sort_by("_chunk")
         e, ins = None, []
-        for bounds, outs in zip(pdf["_bounds"], pdf["_outs"]):
+        for bounds, outs in zip(group["_bounds"].to_pylist(), group["_outs"].to_pylist()):
             ins.append(e)
-            out = list(outs)[entry_class(list(bounds), e)]
-            if out is not None and not pd.isna(out):
-                e = int(out)
-        res = pdf[[*keys, "_chunk"]].copy()
-        res["_in"] = pd.array(ins, dtype="Int64")
-        return res
+            out = outs[entry_class(bounds, e)]
+            e = e if out is None else out
+        return group.select([*keys, "_chunk"]).append_column("_in", pa.array(ins, pa.int64()))
 
-    incoming = summaries.groupBy(*keys).applyInPandas(chain, incoming_schema)
+    incoming = summaries.groupBy(*keys).applyInArrow(chain, incoming_schema)
 
     out_schema = StructType(key_fields + [StructField("_t", LongType(), True)])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="mergesort")
-        start = pdf["_in"].iloc[0]
-        keep = fold_emitted(pdf["_t"].to_numpy(dtype="int64"), cooldown_us, None if pd.isna(start) else int(start))
-        return pdf.loc[keep, [*keys, "_t"]]
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("_t")
+        return group.select([*keys, "_t"]).filter(pa.array(fold_emitted(group["_t"].to_numpy(), cooldown_us, group["_in"][0].as_py())))
 
     emitted = (
         times_only.join(incoming, [*keys, "_chunk"], "inner")
-        .groupBy(*keys, "_chunk").applyInPandas(run, out_schema)
+        .groupBy(*keys, "_chunk").applyInArrow(run, out_schema)
     )
     return first.join(emitted, [*keys, "_t"], "left_semi").select(*keys, "_r.*").select(*df.columns)

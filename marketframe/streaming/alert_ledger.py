@@ -47,16 +47,17 @@ class AlertLedger:
         Returns the alerts that this changes: to send if ``valid``, else to withdraw.
         """
         self.candidates.write(changes, batch)
-        starts = self.candidates.read().where(F.col("batch") == batch).groupBy(*self.keys).agg(F.min("t").alias("start"))
+        starts = self.candidates.read().where(F.col("batch") == batch).groupBy(*self.keys).agg(F.min("t").alias("start")).persist()
         first = starts.agg(F.min("start")).first()[0]
         if first is None:
             self.sent.write(changes.limit(0), batch)
+            starts.unpersist()
             return self.changes(batch)
         known = self.candidates.read(first).where(F.col("batch") <= batch)
         open_ = self._newest(known.join(starts, self.keys).where("t >= start").select(*known.columns)).where("valid")
         past = self.sent.read(first - self.cooldown_us).where(F.col("batch") < batch).join(starts, self.keys)
         # Alerts taken over from an earlier run have no word on validity, and hold others back too.
-        past = past.where(F.col("t") > F.col("start") - self.cooldown_us)
+        past = past.where(F.col("t") > F.col("start") - self.cooldown_us).persist()
         leads = self._newest(past.where("t < start")).where("valid is null or valid").withColumn("valid", F.lit(None).cast("boolean"))
         before = self._newest(past.where("t >= start")).where("valid")
         now = cooldown(leads.union(open_), self.keys, F.col("t"), self.order, self.ids, self.cooldown_us).where("valid")
@@ -65,6 +66,8 @@ class AlertLedger:
         alone = diff.groupBy(*self.columns).agg(F.sum("_now").alias("_now"), F.count("*").alias("_n")).where("_n = 1")
         last = alone.groupBy(*self.identity).agg(F.max_by(F.struct(*self.rest, "_now"), "_now").alias("_r"))
         self.sent.write(last.select(*self.identity, "_r.*").withColumn("valid", F.col("_now") == 1), batch)
+        past.unpersist()
+        starts.unpersist()
         return self.changes(batch)
 
     def changes(self, batch: int) -> DataFrame:

@@ -31,7 +31,8 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         filed = rows.select(*self.columns, day_of(F.col("t")).alias("day"))
-        filed.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch}")
+        # Rebalancing makes few files of a small batch, and splits a large day.
+        filed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch={batch}")
 
     def read(self, since: int | None = None) -> DataFrame:
         """All rows with their ``batch``, or those from the time ``since`` on."""
