@@ -109,7 +109,14 @@ def run_daily_bars(
     day (days whose bars were all rejected included) once the bars are committed.
     Returns the invalid-bar count and the table locations.
     """
-    ticks = tick_source.scan_ticks(spark, ticks_path, first, last, fmt)
+    return write_daily_bars(spark, tick_source.scan_ticks(spark, ticks_path, first, last, fmt), out_root)
+
+
+def write_daily_bars(spark: SparkSession, ticks: DataFrame, out_root: str, complete: bool = True) -> dict:
+    """The writing part of ``run_daily_bars``, for whole archive days of ``ticks``.
+
+    Without ``complete``, no completion records are written.
+    """
     flagged = flagged_bars(ticks).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         bars_root, done_root = f"{out_root}/bars", f"{out_root}/completed"
@@ -124,7 +131,8 @@ def run_daily_bars(
             log.warning("daily bars: %d invalid bars dropped", dropped)
         # Completion records form an append-only log (one small file per run); readers
         # take the newest record of each day, so a rerun supersedes the earlier record.
-        append_records(stamp_now(day_completion(flagged)), done_root)
+        if complete:
+            append_records(stamp_now(day_completion(flagged)), done_root)
     finally:
         flagged.unpersist()
     return {"bars": bars_root, "completed": done_root, "dropped": int(dropped or 0)}

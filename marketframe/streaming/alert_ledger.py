@@ -84,5 +84,6 @@ class AlertLedger:
 
     def resume(self, state: DataFrame) -> None:
         """Go on from the last alerts of another run (the keys and ``t``), without sending them again."""
-        rest = [F.lit(None).alias(c) for c in self.columns if c not in (*self.keys, "t")]
-        self.sent.write(state.select(*self.keys, "t", *rest, F.lit(None).cast("boolean").alias("valid")), -2)
+        kinds = {f.name: f.dataType for f in self.sent.fields}
+        rest = [F.lit(None).cast(kinds[c]).alias(c) for c in (*self.columns, "valid") if c not in (*self.keys, "t")]
+        self.sent.write(state.select(*self.keys, "t", *rest), -2)

@@ -24,7 +24,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str, fields: str):
         self.spark, self.root = spark, root
         empty = spark.createDataFrame([], fields)
-        self.columns = empty.columns
+        self.columns, self.fields = empty.columns, empty.schema.fields
         self.schema = f"{fields}, batch long, day int"
         # A folder without rows lets readers start before the first batch.
         empty.write.mode("ignore").parquet(f"{root}/batch=-1/day=0")

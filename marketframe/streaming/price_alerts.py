@@ -131,3 +131,9 @@ def read_alerts(spark: SparkSession, out_root: str, time_col: str = "event_time"
     """The alerts that stand."""
     schema = schemas.ALERTS if time_col == "event_time" else schemas.ALERTS_BY_ARRIVAL
     return alert_ledger(spark, out_root).current().withColumn(time_col, F.timestamp_micros("t")).select(*schema.fieldNames())
+
+
+def resume_cooldowns(spark: SparkSession, state: DataFrame, out_root: str) -> None:
+    """Let a new job below ``out_root`` go on from a saved cooldown state, so that it repeats no alert."""
+    last = state.where("kind = 'price'").select(*RULE_KEY, F.unix_micros("last_emitted").alias("t"))
+    alert_ledger(spark, out_root).resume(last)
