@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.llm.common import durable
+from marketframe.llm.common import written
 
 _HELD_WORDS = 300_000
 _HELD_TOKENS = 1_000_000
@@ -158,9 +158,9 @@ def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
     score that the shorter states give. So a text's score is that of its words alone plus the
     weights of all its sequences.
     """
-    known, parts = durable(tokens), []
+    known, parts = written(tokens), []
     for length in range(2, _DEPTH + 2):
-        level = durable(
+        level = written(
             count_sequences(docs, text, length, bitmap(known))
             .join(known.select(F.col("gram").alias("ending"), F.col("score").alias("below")), "ending")
             .join(known.select(F.col("gram").alias("context"), F.col("n").alias("size")), "context")
@@ -169,7 +169,7 @@ def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
         usual = F.pow(F.lit(10.0), "below")
         left, usual_left = (F.greatest(F.lit(1e-12), 1 - F.col(c)) for c in ("own", "usual"))
         gain = F.col("size") * (F.col("gain") + left * F.log(left / usual_left))
-        states = durable(
+        states = written(
             level.groupBy("context", "size").agg(
                 F.sum("own").alias("own"), F.sum(usual).alias("usual"), F.count("*").alias("following"),
                 F.sum(F.col("own") * F.log(F.col("own") / usual)).alias("gain"),
@@ -177,11 +177,11 @@ def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
             .select("context", "size", F.log10(left / usual_left).alias("leave"))
         )
         score = F.when(F.col("leave").isNotNull(), F.log10("own")).otherwise(F.col("below"))
-        known = durable(level.join(states.drop("size"), "context", "left").select(
+        known = written(level.join(states.drop("size"), "context", "left").select(
             "gram", "n", score.alias("score"), (score - F.col("below") - F.col("leave")).alias("weight"),
         ))
         parts += [known.where("weight is not null").select("gram", "n", "weight"), states.toDF("gram", "n", "weight")]
-    return durable(reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
+    return written(reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight")))
 
 
 def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
@@ -204,7 +204,7 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     every executor; the rarer words of each text are joined with their counts. The same goes
     for the tree's word sequences and ``sequence_share``.
     """
-    counted = durable(count_words(training, text))
+    counted = written(count_words(training, text))
     docs = training.count()
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + docs, distinct + (docs > 0)
