@@ -26,13 +26,15 @@ from marketframe.llm.common import durable, bounded_sample
 
 UNKNOWN = "und"
 _RUNS = re.compile(r"[^\W\d_]+")
-_MEMO = 100_000
+_MEMO = 200_000
+_NEW = 20_000  # words that are scored at once
 _LONGEST = 3
 
 
 def letter_words(text: str | None) -> list[str]:
     """Lower-case runs of letters. Signs such as ½ and ² may be among letters, but make no word alone."""
-    return [w for w in _RUNS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+    words = _RUNS.findall((text or "").lower())
+    return words if "".join(words).isalpha() else [w for w in words if any(map(str.isalpha, w))]
 
 
 @lru_cache(100_000)
@@ -132,22 +134,26 @@ class WordScorer(dict):
         able = np.logical_or.reduce([self.model.scripts.get(x, none) for x in {script(c) for c in word}])
         return ~able if able.any() else none
 
+    def score(self, words: list[str]) -> np.ndarray:
+        """Scores of words, the best language's being 0."""
+        get, last = self.model.grams.get, len(self.grams) - 1
+        found = [[last, *(get(g, last) for g in ngrams(word))] for word in words]
+        starts = np.cumsum([0, *map(len, found[:-1])])
+        # Each letter is in n-grams of every length, so the sum counts it that often.
+        scores = np.add.reduceat(self.grams[list(chain.from_iterable(found))], starts) / _LONGEST
+        ruled_out: dict[frozenset[str], np.ndarray] = {}
+        kinds = [frozenset(map(script, word)) for word in words]
+        for kind, word in zip(kinds, words):
+            if kind not in ruled_out:
+                ruled_out[kind] = self.unable(word)
+        scores = np.where(np.array([ruled_out[kind] for kind in kinds]), scores.min(1, keepdims=True) - 50, scores)
+        return (scores - scores.max(1, keepdims=True)).astype(np.float32)
+
     def table(self) -> np.ndarray:
         """Scores of all numbered words, the best language's being 0."""
         if self.new:
-            get, last = self.model.grams.get, len(self.grams) - 1
-            found = [[last, *(get(g, last) for g in ngrams(word))] for word in self.new]
-            starts = np.cumsum([0, *map(len, found[:-1])])
-            # Each letter is in n-grams of every length, so the sum counts it that often.
-            scores = np.add.reduceat(self.grams[list(chain.from_iterable(found))], starts) / _LONGEST
-            ruled_out: dict[frozenset[str], np.ndarray] = {}
-            kinds = [frozenset(map(script, word)) for word in self.new]
-            for kind, word in zip(kinds, self.new):
-                if kind not in ruled_out:
-                    ruled_out[kind] = self.unable(word)
-            scores = np.where(np.array([ruled_out[kind] for kind in kinds]), scores.min(1, keepdims=True) - 50, scores)
-            self.rows = np.vstack([self.rows, scores - scores.max(1, keepdims=True)])
-            self.new = []
+            parts = [self.score(self.new[i:i + _NEW]) for i in range(0, len(self.new), _NEW)]
+            self.rows, self.new = np.vstack([self.rows, *parts]), []
         return self.rows
 
 
@@ -195,7 +201,7 @@ def detect_languages(df: DataFrame, model: LanguageModel, text: str = "text", sw
     in nats. A column that is already called ``language`` is replaced.
     """
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))])
-    most = 1_000_000 // max(1, len(model.languages))  # words whose scores are held at once
+    most = 3_000_000 // max(1, len(model.languages))  # words whose scores are held at once
 
     def detect(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScorer(model)
