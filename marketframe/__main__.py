@@ -7,6 +7,9 @@
     python -m marketframe price-alerts      --landing DIR --rules RULES --out OUT --checkpoints CK [--chat ID]
     python -m marketframe volatility-bursts --landing DIR --out OUT --checkpoints CK [--chat ID]
 
+The last two read a message broker with ``--brokers HOSTS --topics quotes.stock,quotes.crypto``
+instead of ``--landing``.
+
 ``ROOT`` is a folder of tables (``<name>.parquet``); ``OUT`` is where a job writes.
 """
 
@@ -32,17 +35,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.choices["technical"].add_argument("--full", action="store_true")
     sub.choices["technical"].add_argument("--bars", help="written daily-bar table to read instead of the ticks")
     sub.choices["digest"].add_argument("--top", type=int, default=10)
+    sub.choices["digest"].add_argument("--bars", help="written daily-bar table to read instead of the ticks")
     sub.choices["screener"].add_argument("--list", default="weekly")
     sub.choices["screener"].add_argument("--screen", default="default")
     for name in ("price-alerts", "volatility-bursts"):
         s = sub.add_parser(name)
-        s.add_argument("--landing", required=True)
+        feed = s.add_mutually_exclusive_group(required=True)
+        feed.add_argument("--landing", help="folder that tick messages land in")
+        feed.add_argument("--brokers", help="Kafka servers to read from; needs the Kafka connector")
+        s.add_argument("--topics", default="quotes.stock,quotes.crypto")
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoints", required=True)
         s.add_argument("--chat")
         s.add_argument("--clock", choices=["arrival", "event"], default="arrival",
                        help="time alerts by a message's arrival, or by its own time")
-        s.add_argument("--watermark-delay", help="default: 10 seconds by arrival, 24 hours by event time")
+        s.add_argument("--print", action="store_true", help="also print each alert")
         s.add_argument("--once", action="store_true", help="process what has landed, then stop")
     sub.choices["price-alerts"].add_argument("--rules", required=True)
     return p
@@ -69,10 +76,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
                                             store, full_recompute=args.full)
         return {"symbols": snap.count(), "history_version": store.latest_version()}
     if args.job == "digest":
-        from marketframe.plans.digest_jobs import run_digest
+        from marketframe.plans.digest_jobs import run_digest, write_digest
         from marketframe.plans.bar_jobs import _ticks
         from marketframe.sources.ticks import between_days
         day = resolve_date(args.date)
+        if args.bars:
+            return {"rows": write_digest(scan_bars(spark, args.bars, day), args.out, args.top)}
         ticks = between_days(_ticks(spark, args.data), day, day)
         if ticks.limit(1).isEmpty():
             return {"rows": 0, "skipped": str(day)}
@@ -82,10 +91,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         res = run_weekly_screen(spark, args.data, args.out, args.date, args.list, args.screen)
         return {"funnel": res["funnel"], "year": res["year"], "week": res["week"]}
     from marketframe.streaming import price_alerts as pa
-    ticks = pa.tick_stream(spark, args.landing)
-    by_arrival = args.clock == "arrival"
-    clock = {"time_col": "arrived_at" if by_arrival else "event_time",
-             "watermark_delay": args.watermark_delay or ("10 seconds" if by_arrival else "24 hours")}
+    ticks = pa.tick_stream(spark, args.landing) if args.landing else pa.kafka_tick_stream(spark, args.brokers, args.topics)
+    clock = {"time_col": "arrived_at" if args.clock == "arrival" else "event_time", "console": args.print}
     if args.job == "price-alerts":
         rules = spark.read.parquet(args.rules) if args.rules.endswith(".parquet") else read_table(spark, args.rules,
                                                                                                   "alert_rules")

@@ -79,8 +79,13 @@ def run_digest(spark: SparkSession, ticks: DataFrame, out_root: str, top_n: int
     Each day's partition is replaced; days absent from the input keep their files.
     Returns the number of rows written.
     """
+    return write_digest(daily_bars_frame(ticks), out_root, top_n)
+
+
+def write_digest(bars: DataFrame, out_root: str, top_n: int = 10) -> int:
+    """The same from valid daily bars, such as a written bar table."""
     written = Observation()
-    rows = dg.digest(daily_bars_frame(ticks), top_n).observe(written, F.count(F.lit(1)).alias("rows"))
+    rows = dg.digest(bars, top_n).observe(written, F.count(F.lit(1)).alias("rows"))
     write_partitioned(rows, out_root, ["year", "month", "day"], ["category", "rank"])
     return written.get["rows"]
 

@@ -14,13 +14,13 @@ def bars(spark, rows):
         "year string, month string, day string")
 
 
-def test_pct_change_within_bar(spark):
-    df = bars(spark, [("A", 80.0, 82.0, 1), ("B", 16.0, 15.0, 1), ("C", 7.5, 7.5, 1),
-                      ("D", 4.0, 14.0, 1), ("E", 64000.0, 64400.0, 1), ("F", 0.0, 5.0, 1), ("G", None, 5.0, 1)])
-    got = {r.symbol: r.pct_change for r in dg.with_pct_change(df).collect()}
-    assert got["A"] == pytest.approx(2.5) and got["B"] == pytest.approx(-6.25) and got["C"] == 0
-    assert got["D"] == pytest.approx(250) and got["E"] == pytest.approx(0.625)
-    assert got["F"] is None and got["G"] is None
+def test_change_needs_both_prices_and_an_open(spark):
+    """Every pair of prices out of null, zero and others, against the definition."""
+    prices = [None, 0.0, 0.5, 3.0, 1e9]
+    pairs = {f"{i}-{j}": (o, c) for i, o in enumerate(prices) for j, c in enumerate(prices)}
+    got = {r.symbol: r.pct_change for r in dg.with_pct_change(bars(spark, [(s, o, c, 1) for s, (o, c) in pairs.items()])).collect()}
+    for symbol, (o, c) in pairs.items():
+        assert got[symbol] == (None if not o or c is None else pytest.approx((c - o) / o * 100))
 
 
 def test_top_n_and_ties(spark):

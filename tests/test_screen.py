@@ -14,35 +14,31 @@ def sheet(spark, symbol, rows):
                                  "symbol string, row_idx int, item_en string, values array<string>")
 
 
-TYPICAL = [
-    ("P/E", ["31.5", "8.25", "22.0", "17.75", "6.5"]),
-    ("P/B", ["0.6", "3.1", "4.4", "2.7", "5.25"]),
-    ("ROE (%)", ["0.07", "0.31", "0.12", "0.26", "0.155"]),
-    ("Debt/Equity", ["2.2", "0.1", "1.7", "0.4", "0.35"]),
-    ("Current Ratio", ["3.3", "0.9", "2.6", "1.1", "4.75"]),
-    ("Ratio Year Id", ["2021", "2022", "2023", "2024", "2025"]),
-]
+FIELDS = ["pe_ratio", "pb_ratio", "roe", "de_ratio", "current_ratio"]
 
 
-def record(spark, rows):
-    return sc.sheet_records(sheet(spark, "X", rows)).first()
+def metric_rows(periods: int):
+    """Each metric's cell tells its row and period: row 2, period 3 is 2.03."""
+    return [(label, [f"{i}.{p:02d}" for p in range(periods)]) for i, label in enumerate(LABELS, 1)]
 
 
-def test_typical_sheet(spark):
-    r = record(spark, TYPICAL)
-    assert (r.period_idx, r.year) == (4, 2025)
-    assert (r.pe_ratio, r.pb_ratio, r.roe, r.de_ratio, r.current_ratio) == (6.5, 5.25, 0.155, 0.35, 4.75)
+def record(spark, rows):
+    return sc.sheet_records(sheet(spark, "X", rows)).first()
 
 
-def test_year_variants(spark):
-    rows = TYPICAL[:5] + [("Ratio Year Id", ["RATIO_TTM", "RATIO_YEAR", "2023", "2024", " n/a"])]
-    assert record(spark, rows).period_idx == 3
-    assert record(spark, TYPICAL[:5]).period_idx == 4
-    rows = TYPICAL[:5] + [("Ratio Year Id", ["2025", "2024.0", "2025.7", "", None])]
-    r = record(spark, rows)
-    assert (r.period_idx, r.year) == (0, 2025)
-    rows = TYPICAL[:5] + [("Ratio Year Id", ["x", "-", "", "0", "-3"])]
-    assert (record(spark, rows).period_idx, record(spark, rows).year) == (4, 0)
+@pytest.mark.parametrize("years,period,year", [
+    (["2019", "2023", "2021"], 1, 2023),                # the latest year is neither first nor last
+    (["2024", "2024"], 0, 2024),                        # repeated: the first one counts
+    ([None, "TTM", "1.999e3", "1998"], 2, 1999),
+    (["2022.9", "2022", "2021"], 0, 2022),              # the fraction is cut
+    (["", "?", None], 2, 0),                            # no year at all: the last period
+    (None, 3, 0),                                       # no year row
+])
+def test_latest_period_decides_all_metrics(spark, years, period, year):
+    rows = metric_rows(len(years or "four"))
+    r = record(spark, rows + ([("Ratio Year Id", years)] if years else []))
+    assert r.period_idx == period and (r.year or 0) == year
+    assert [r[f] for f in FIELDS] == [pytest.approx(i + period / 100) for i in range(1, 6)]
 
 
 def test_cells_and_repeated_labels(spark):
@@ -74,7 +70,7 @@ def test_criteria_and_funnel(spark):
 
 @pytest.mark.parametrize("text,expected", [("2024.0", 2024), ("2024.7", 2024), ("abc", 0), (None, 0)])
 def test_year_cells(spark, text, expected):
-    rows = TYPICAL[:1] + [("Ratio Year Id", [text])]
+    rows = metric_rows(1)[:1] + [("Ratio Year Id", [text])]
     r = record(spark, rows)
     assert r.year == (expected if expected > 0 else 0)
 
@@ -93,8 +89,8 @@ def test_weekly_screen_replaces_and_clears_its_week(spark, tmp_path):
 
     out = new_run_folder(spark, "weekly")
     passing, failing = str(tmp_path / "a"), str(tmp_path / "b")
-    _folder(spark, passing, TYPICAL, [(1, "default", "pe_ratio", "<=", 20.0)])
-    _folder(spark, failing, TYPICAL, [(1, "default", "pe_ratio", ">", 20.0)])
+    _folder(spark, passing, metric_rows(3), [(1, "default", "pe_ratio", "<=", 20.0)])
+    _folder(spark, failing, metric_rows(3), [(1, "default", "pe_ratio", ">", 20.0)])
     res = screen_jobs.run_weekly_screen(spark, passing, out, "2024-12-30")
     assert (res["year"], res["week"], res["funnel"]) == ("2025", "01", {0: 1, 1: 1})
     assert [r.symbol for r in spark.read.parquet(out).collect()] == ["AAA"]
