@@ -6,8 +6,9 @@
     python -m marketframe screener    --data ROOT --out OUT [--date D] [--list weekly] [--screen default]
     python -m marketframe price-alerts      --landing DIR --rules RULES --out OUT --checkpoints CK [--chat ID]
     python -m marketframe volatility-bursts --landing DIR --out OUT --checkpoints CK [--chat ID]
+    python -m marketframe archive-ticks     --landing DIR --out OUT --checkpoints CK
 
-The last two read a message broker with ``--brokers HOSTS --topics quotes.stock,quotes.crypto``
+The last three read a message broker with ``--brokers HOSTS --topics quotes.stock,quotes.crypto``
 instead of ``--landing``.
 
 ``ROOT`` is a folder of tables (``<name>.parquet``); ``OUT`` is where a job writes.
@@ -38,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.choices["digest"].add_argument("--bars", help="written daily-bar table to read instead of the ticks")
     sub.choices["screener"].add_argument("--list", default="weekly")
     sub.choices["screener"].add_argument("--screen", default="default")
-    for name in ("price-alerts", "volatility-bursts"):
+    for name in ("price-alerts", "volatility-bursts", "archive-ticks"):
         s = sub.add_parser(name)
         feed = s.add_mutually_exclusive_group(required=True)
         feed.add_argument("--landing", help="folder that tick messages land in")
@@ -46,11 +47,13 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--topics", default="quotes.stock,quotes.crypto")
         s.add_argument("--out", required=True)
         s.add_argument("--checkpoints", required=True)
+        s.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    for name in ("price-alerts", "volatility-bursts"):
+        s = sub.choices[name]
         s.add_argument("--chat")
         s.add_argument("--clock", choices=["arrival", "event"], default="arrival",
                        help="time alerts by a message's arrival, or by its own time")
         s.add_argument("--print", action="store_true", help="also print each alert")
-        s.add_argument("--once", action="store_true", help="process what has landed, then stop")
     sub.choices["price-alerts"].add_argument("--rules", required=True)
     return p
 
@@ -92,6 +95,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         return {"funnel": res["funnel"], "year": res["year"], "week": res["week"]}
     from marketframe.streaming import price_alerts as pa
     ticks = pa.tick_stream(spark, args.landing) if args.landing else pa.kafka_tick_stream(spark, args.brokers, args.topics)
+    if args.job == "archive-ticks":
+        from marketframe.streaming.tick_archive import run_tick_archive
+        run_tick_archive(spark, ticks, args.out, args.checkpoints, args.once).awaitTermination()
+        return {"queries": 1}
     clock = {"time_col": "arrived_at" if args.clock == "arrival" else "event_time", "console": args.print}
     if args.job == "price-alerts":
         rules = spark.read.parquet(args.rules) if args.rules.endswith(".parquet") else read_table(spark, args.rules,

@@ -44,14 +44,8 @@ def _year_of(cell: Column) -> Column:
     return F.coalesce(whole_part(parse_number(cell)), F.lit(0))
 
 
-def sheet_records(sheets: DataFrame) -> DataFrame:
-    """Per symbol with at least one period: latest period, its year and the five metrics.
-
-    Periods are 0..m-1 with m the longest ``values`` list. The year row is the lowest
-    ``row_idx`` labelled 'Ratio Year Id'; the latest period has the largest positive year,
-    ties to the lowest period, else it is the last period (year 0). A metric is the
-    latest-period cell of the highest-``row_idx`` row with its label, even if null.
-    """
+def _sheet_rows(sheets: DataFrame) -> DataFrame:
+    # Per symbol with at least one period: the longest row's length, the year row and the metric rows.
     label = F.col("item_en")
     aggs = [
         F.max(F.size("values")).alias("_m"),
@@ -61,18 +55,42 @@ def sheet_records(sheets: DataFrame) -> DataFrame:
         F.max_by("values", F.when(label == text, F.col("row_idx"))).alias(f"_{col}")
         for text, col in METRIC_LABELS.items()
     ]
-    per_symbol = sheets.groupBy("symbol").agg(*aggs).where(F.col("_m") > 0)
+    return sheets.groupBy("symbol").agg(*aggs).where(F.col("_m") > 0)
+
+
+def _period_metrics() -> list[Column]:
+    return [
+        parse_number(F.try_element_at(F.col(f"_{col}"), F.col("period_idx") + 1)).alias(col)
+        for col in METRIC_COLUMNS
+    ]
+
 
+def yearly_records(sheets: DataFrame) -> DataFrame:
+    """Per symbol and positive fiscal year of its year row: the five metrics of that period.
+
+    Of periods with equal years the first counts. A sheet without a year row has none.
+    """
+    years = F.transform(F.col("_years"), _year_of)
+    by_year = _sheet_rows(sheets).withColumn("years", years).withColumn(
+        "fiscal_year", F.explode(F.array_distinct(F.filter("years", lambda y: y > 0))))
+    period = (F.array_position("years", F.col("fiscal_year")) - 1).cast("int")
+    return by_year.withColumn("period_idx", period).select("symbol", F.col("fiscal_year").cast("int"), *_period_metrics())
+
+
+def sheet_records(sheets: DataFrame) -> DataFrame:
+    """Per symbol with at least one period: latest period, its year and the five metrics.
+
+    Periods are 0..m-1 with m the longest ``values`` list. The year row is the lowest
+    ``row_idx`` labelled 'Ratio Year Id'; the latest period has the largest positive year,
+    ties to the lowest period, else it is the last period (year 0). A metric is the
+    latest-period cell of the highest-``row_idx`` row with its label, even if null.
+    """
     years = F.transform(F.col("_years"), _year_of)
     best = F.array_max(F.filter(years, lambda y: y > 0))
     period = F.coalesce((F.array_position(years, best) - 1).cast("int"), (F.col("_m") - 1).cast("int"))
     year = F.coalesce(best, F.lit(0)).cast("int")
-    out = per_symbol.withColumn("period_idx", period).withColumn("year", year)
-    metrics = [
-        parse_number(F.try_element_at(F.col(f"_{col}"), F.col("period_idx") + 1)).alias(col)
-        for col in METRIC_COLUMNS
-    ]
-    return out.select("symbol", *metrics, "period_idx", "year")
+    out = _sheet_rows(sheets).withColumn("period_idx", period).withColumn("year", year)
+    return out.select("symbol", *_period_metrics(), "period_idx", "year")
 
 
 def latest_period(sheets: DataFrame) -> DataFrame:
@@ -136,9 +154,12 @@ def screen_funnel(records: DataFrame, criteria: list[tuple[str, str, float]]) ->
         F.col("s.step").cast("int").alias("step"), "s.criterion", F.col("s.remaining").cast("long").alias("remaining"))
 
 
+def kept_by(screens: dict[str, list[tuple[str, str, float]]]) -> Column:
+    """Names of the screens that keep a record, as an array."""
+    names = F.array(*[F.when(screen_predicate(c), F.lit(name)) for name, c in screens.items()])
+    return F.array_compact(names.cast("array<string>"))
+
+
 def memberships(records: DataFrame, screens: dict[str, list[tuple[str, str, float]]]) -> DataFrame:
     """One row per screen and passing record, from a single pass over the records."""
-    names = F.array(*[F.when(screen_predicate(c), F.lit(name)) for name, c in screens.items()])
-    return (
-        records.withColumn("screen", F.explode(F.filter(names, lambda s: s.isNotNull())))
-    )
+    return records.withColumn("screen", F.explode(kept_by(screens)))

@@ -42,17 +42,19 @@ def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
     return find_gaps(combined_bar_history(spark, root))
 
 
-def multi_day_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Percent change of close against 1, 5 and 20 bars earlier, for every bar.
+def bar_return(bars: int) -> Column:
+    """Percent change of close against ``bars`` bars earlier in the series.
 
     Null where there is no such bar, a close is null or the earlier close is 0.
     """
-    order = Window.partitionBy(*SERIES).orderBy("time")
-    close = F.col("close")
-    earlier = {k: F.lag("close", k).over(order) for k in RETURN_BARS}
+    earlier = F.lag("close", bars).over(Window.partitionBy(*SERIES).orderBy("time"))
+    return F.when(earlier != 0, (F.col("close") - earlier) / F.nullif(earlier, F.lit(0.0)) * 100)
+
+
+def multi_day_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Percent change of close against 1, 5 and 20 bars earlier, for every bar."""
     return combined_bar_history(spark, root).select(
-        *SERIES, "time", "close",
-        *(F.when(e != 0, (close - e) / F.nullif(e, F.lit(0.0)) * 100).alias(f"return_{k}") for k, e in earlier.items()),
+        *SERIES, "time", "close", *(bar_return(k).alias(f"return_{k}") for k in RETURN_BARS),
     )
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marketframe.plans import alert_jobs, bar_jobs, digest_jobs, history_jobs, screen_jobs, technical_jobs
+from marketframe.plans import (
+    alert_jobs, bar_jobs, company_jobs, digest_jobs, history_jobs, market_jobs, screen_jobs, technical_jobs,
+)
 from oracle import assert_same, duck
 
 CASES = [
@@ -48,6 +50,10 @@ CASES = [
     (bar_jobs.vendor_bar_quality, bar_jobs.VENDOR_BAR_QUALITY_SQL),
     (history_jobs.bar_gaps, history_jobs.BAR_GAPS_SQL),
     (history_jobs.multi_day_returns, history_jobs.MULTI_DAY_RETURNS_SQL),
+    (market_jobs.market_breadth, market_jobs.MARKET_BREADTH_SQL),
+    (market_jobs.risk_report, market_jobs.RISK_REPORT_SQL),
+    (market_jobs.venue_spreads, market_jobs.VENUE_SPREADS_SQL),
+    (company_jobs.screen_track_record, company_jobs.SCREEN_TRACK_RECORD_SQL),
 ]
 
 
