@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketframe.llm.common import written
+
 #: Letters A-Z become a-z; digits, a-z and bytes of non-ASCII characters stay; others part words.
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
@@ -80,22 +82,26 @@ def find_contamination(df: DataFrame, windows: DataFrame, text: str = "text", bl
     ``n_words`` words of the text, ``n_hit`` of them inside a found window, ``items`` the
     sorted ids of the items found, ``hits`` the spans of words (``item``, ``start``,
     ``end``). ``windows`` is what ``item_windows`` returns; at most about ``block`` of them
-    are sent to the executors at once. Null and empty texts have no words and no hits.
+    are sent to the executors at once. A larger benchmark takes a pass over the texts for each
+    block, and the hits so far are written in between. Null and empty texts have no words and no hits.
     Columns that have the names of the added ones are replaced.
     """
     blocks = -(-windows.count() // block)
     number = F.pmod(F.xxhash64("words"), F.lit(max(1, blocks)))
-    hits = F.array().cast(_SPANS)
+    df = df.withColumn("hits", F.array().cast(_SPANS))
     for i in range(blocks):
         rows = windows.where(number == i).collect()
         sent = df.sparkSession.sparkContext.broadcast({bytes(r["words"]): r["items"] for r in rows})
-        hits = F.concat(hits, F.arrow_udf(_scanner(sent, sorted({r["length"] for r in rows})), _SPANS)(F.col(text)))
+        df = df.withColumn("hits", F.concat("hits", F.arrow_udf(_scanner(sent, sorted({r["length"] for r in rows})), _SPANS)(F.col(text))))
+        if i < blocks - 1:
+            df = written(df)
+            sent.unpersist()
 
     def count(texts: pa.Array) -> pa.Array:
         return pa.array([len(words(x)) for x in texts.cast(pa.binary()).to_pylist()], pa.int64())
 
     inside = F.flatten(F.transform("hits", lambda h: F.sequence(h["start"], h["end"] - 1)))
-    return df.withColumns({"hits": hits, "n_words": F.arrow_udf(count, "long")(F.col(text))}).withColumns({
+    return df.withColumn("n_words", F.arrow_udf(count, "long")(F.col(text))).withColumns({
         "n_hit": F.size(F.array_distinct(inside)).cast("long"),
         "items": F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item"]))),
     })
