@@ -1,7 +1,8 @@
 """Deduplicated web archives.
 
 Captures whose payloads are equal are stored once. Only their headers (id, digest, length)
-are shuffled to find the copies; one capture of each payload stays a ``response`` record,
+are shuffled to find the copies. Payloads are moved only if too many of them have copies for
+the list of these to be sent to every executor. One capture of each payload stays a ``response`` record,
 and the others become ``revisit`` records that refer to it. The archives are written anew,
 with fresh headers for every record, and can be read back and resolved.
 
@@ -26,23 +27,26 @@ _FIELDS = ["record_id", "record_type", "uri", "refers_to", "digest"]
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def resolve_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 1000, salts: int = 32) -> DataFrame:
+def resolve_revisits(pages: DataFrame, key: str, payload: str, least_bytes: int = 1000, salts: int = 32, sent_rows: int = 100_000) -> DataFrame:
     """Add ``digest`` (hexadecimal SHA-1), ``record_type`` and ``refers_to``.
 
     Of captures with equal payloads of at least ``least_bytes`` bytes, the one with the
     largest key is the ``response`` that the others, as ``revisit``, refer to. Smaller
-    payloads are all responses. A null payload is an empty one. Copies of a common payload
-    are dealt over ``salts`` tasks. Rows that repeat the largest key are all responses.
+    payloads are all responses. A null payload is an empty one. Up to ``sent_rows`` payloads
+    with copies are looked up by every executor; if there are more, the captures are shuffled
+    to them, and copies of a common payload are dealt over ``salts`` tasks. Rows that repeat the largest key are all responses.
     Columns that have the names of the added ones are replaced.
     """
     body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
     hashed = pages.drop("refers_to").withColumns({"digest": F.sha1(body), "_bytes": F.length(body), "_salt": F.pmod(F.xxhash64(key), F.lit(salts))})
-    originals = (
+    originals = durable(
         hashed.where(F.col("_bytes") >= least_bytes).groupBy("digest")
         .agg(F.max(key).alias("refers_to"), F.count("*").alias("_copies")).where("_copies > 1")
-        .withColumn("_salt", numbers(salts))
     )
-    joined = hashed.join(originals, ["digest", "_salt"], "left")
+    if originals.count() <= sent_rows:
+        joined = hashed.join(F.broadcast(originals), "digest", "left")
+    else:
+        joined = hashed.join(originals.withColumn("_salt", numbers(salts)), ["digest", "_salt"], "left")
     revisit = F.coalesce(F.col("refers_to") != F.col(key), F.lit(False))
     return joined.withColumns({
         "record_type": F.when(revisit, "revisit").otherwise("response"),
