@@ -79,13 +79,15 @@ def nearest(df: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str
     query's own row (equal key) is no candidate. A search goes on until the ranges of all
     trees together hold ``share`` of the shard's rows, repeats included, which trades time
     for recall. Vectors that are null, zero, or hold null or non-finite components take no
-    part; vectors of different lengths are never compared. Rows that repeat a key are rows
-    of their own. No queries or no vectors give no rows.
+    part, and neither do rows without a key; vectors of different lengths are never compared.
+    Candidates that repeat a key are rows of their own. Of queries that repeat one, that with
+    the smallest vector counts. No queries or no vectors give no rows.
     """
     def prepared(rows: DataFrame) -> DataFrame:
-        return rows.where(usable(vector)).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"), F.size(vector).alias("dims"))
+        return rows.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
 
-    rows, asked = prepared(df), prepared(queries)
+    rows = prepared(df).withColumn("dims", F.size("v"))
+    asked = prepared(queries).groupBy("id").agg(F.min("v").alias("v")).withColumn("dims", F.size("v"))
     shards, blocks = rows.count() // shard_rows + 1, asked.count() // block_rows + 1
     shard, block = F.pmod(F.xxhash64("id"), F.lit(shards)), F.pmod(F.xxhash64("id"), F.lit(blocks))
     left = rows.withColumns({"shard": shard, "block": numbers(blocks)})

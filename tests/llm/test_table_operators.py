@@ -6,6 +6,7 @@ import hashlib
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketframe.llm import hilbert_shards, neighbours, warc
@@ -39,12 +40,13 @@ def test_shards_are_written_apart(spark, tmp_path):
     assert back.groupBy("shard").count().where("count = 25").count() == 4
 
 
-def test_archives_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("sent_rows", [0, 100])
+def test_archives_round_trip(spark, tmp_path, sent_rows):
     same, tricky = "é" * 600, "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 40
     pages = [(1, "http://a/1", same), (2, None, same), (3, "http://a b\r\nX: 1", same), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", ""), (8, "u", tricky)]
     df = spark.createDataFrame([(*p, "clash") for p in pages], "page_id long, url string, html string, digest string")
     path = str(tmp_path / "archives")
-    warc.write_archives(warc.resolve_revisits(df, "page_id", "html"), path, "page_id", "url", "html", file_records=3)
+    warc.write_archives(warc.resolve_revisits(df, "page_id", "html", sent_rows=sent_rows), path, "page_id", "url", "html", file_records=3)
     got = {int(r["record_id"]): r for r in warc.captured_payloads(warc.read_archives(spark, path)).collect()}
     assert len(got) == 8
     for key, _, html in pages:
@@ -86,3 +88,11 @@ def test_nearest_rows_are_found(spark):
     assert found >= 0.9 * 10 * len(got)
     assert [i for i, _ in got[0]] == list(range(1500, 1510))
     assert neighbours.nearest(df, df.limit(0)).count() == 0
+
+
+def test_missing_and_repeated_keys_in_a_search(spark):
+    """Rows without a key take no part, and a query given twice is answered once."""
+    rows = [(i, [float(i + 1), 1.0]) for i in range(30)] + [(None, [1.0, 1.0]), (3, [4.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id = 3 or vec_id is null"), k=4).orderBy("rank").collect()
+    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in got] == [(3, 1, 2, 1.0), (3, 2, 4, 1.0), (3, 3, 1, 2.0), (3, 4, 5, 2.0)]
