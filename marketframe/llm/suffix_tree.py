@@ -1,6 +1,6 @@
 """Language-model scores from a probabilistic suffix tree.
 
-A state of the tree is a context: the last one to three words. It has a distribution of the
+A state of the tree is a context: the last one to ``depth`` words. It has a distribution of the
 next word, and is kept only if that differs enough from what the next shorter state says (a
 divergence test against the cost of the added parameters). Scoring uses the longest kept
 state at each word. A next word that the state has not often seen gets the state's leftover
@@ -31,7 +31,6 @@ from marketframe.llm.common import written
 _HELD_WORDS = 300_000
 _HELD_TOKENS = 1_000_000
 _DISCOUNT = 0.5
-_DEPTH = 3  # words in the longest context
 _BITS = 1 << 28
 _BITMAP = 1 << 15  # bits in one of Spark's bitmaps
 _END = b" end"  # no word has a space
@@ -145,7 +144,7 @@ def count_sequences(docs: DataFrame, text: str, length: int, shorter: np.ndarray
     )
 
 
-def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
+def fit_weights(docs: DataFrame, text: str, tokens: DataFrame, depth: int) -> DataFrame:
     """The tree as a table: ``gram``, ``n`` and ``weight``.
 
     ``tokens`` has each word that occurs twice, and the end: ``gram``, ``n``, and its log10
@@ -159,7 +158,7 @@ def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
     weights of all its sequences.
     """
     known, parts = written(tokens), []
-    for length in range(2, _DEPTH + 2):
+    for length in range(2, depth + 2):
         level = written(
             count_sequences(docs, text, length, bitmap(known))
             .join(known.select(F.col("gram").alias("ending"), F.col("score").alias("below")), "ending")
@@ -185,7 +184,7 @@ def fit_weights(docs: DataFrame, text: str, tokens: DataFrame) -> DataFrame:
 
 
 def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text",
-                common_share: float = 2e-6, sequence_share: float = 1e-6) -> DataFrame:
+                depth: int = 3, common_share: float = 2e-6, sequence_share: float = 1e-6) -> DataFrame:
     """Score every whole text by a model of the ``training`` rows.
 
     Returns ``key`` and
@@ -200,6 +199,9 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     Null and empty texts are just an end. ``key`` names one text: rows that repeat it are
     taken for copies, and each gets a row. Other columns are left out.
 
+    The longest context has ``depth`` words, at least one. Each further word costs another
+    pass over the training texts and a table of the sequences that are there twice.
+
     Words that make up ``common_share`` of the training tokens are few at any size and go to
     every executor; the rarer words of each text are joined with their counts. The same goes
     for the tree's word sequences and ``sequence_share``.
@@ -218,7 +220,7 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
     numbers = {word: i for i, word in enumerate([*common, _END])}
     tokens = counted.where("n >= 2").select(F.xxhash64("word").alias("gram"), "n", F.log10((F.col("n") - _DISCOUNT) / (total + 1)).alias("score"))
     end = df.sparkSession.range(1).select(F.xxhash64(F.lit(_END.decode())), F.lit(docs).cast("long"), F.lit(float(own[-1])))
-    weights = fit_weights(training, text, tokens.union(end))
+    weights = fit_weights(training, text, tokens.union(end), depth)
     in_tree = bitmap(weights)
     is_frequent = F.col("n") >= max(1.0, sequence_share * total)
     frequent = weights.where(is_frequent).select("gram", "weight").toArrow().sort_by("gram")
@@ -236,7 +238,7 @@ def score_texts(df: DataFrame, training: DataFrame, key: str = "doc_id", text: s
             tokens = np.fromiter((numbers.get(w, -1) for found in texts for w in (*found, _END)), np.int64, sizes.sum())
             starts, owner, known = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(texts)), sizes), tokens >= 0
             score = np.add.reduceat(np.where(known, own[tokens], 0), starts)
-            place, found_grams = sequences(texts, hashes, _DEPTH + 1)
+            place, found_grams = sequences(texts, hashes, depth + 1)
             for length, grams in enumerate(found_grams, 1):
                 at = np.flatnonzero((place >= length - 1) & may_have(in_tree, grams))
                 slot = np.searchsorted(held[:-1], grams[at])

@@ -206,12 +206,12 @@ def test_suffix_tree_scores(spark, docs):
     assert sum(r["score"] for r in got.values()) > sum(r["base_score"] for r in got.values())
 
 
-def plain_tree(texts: list[str]):
+def plain_tree(texts: list[str], depth: int = 3):
     """A function for the probability of a next word after other words, by the tree of all texts."""
     counts, total = Counter(), 0
     for words in ([*x.split(), "END"] for x in texts):
         total += len(words)
-        counts.update(tuple(words[i:j]) for i in range(len(words)) for j in range(i + 1, min(i + 5, len(words) + 1)))
+        counts.update(tuple(words[i:j]) for i in range(len(words)) for j in range(i + 1, min(i + depth + 2, len(words) + 1)))
     distinct, leave, after = sum(len(g) == 1 for g in counts), {}, {}
     for gram, n in counts.items():
         if len(gram) > 1 and n >= 2:
@@ -234,20 +234,21 @@ def plain_tree(texts: list[str]):
     return chance, leave
 
 
-def test_scores_equal_plain_tree(spark):
+@pytest.mark.parametrize("depth,shares", [(3, (1e-6, 0.01, 1.0)), (1, (0.01,))])
+def test_scores_equal_plain_tree(spark, depth, shares):
     """Sequences seen only twice count, whether they are held by executors or joined."""
     texts = ["a b a b a c a b", "a b c a b"] * 20 + [prose(i, 40, [f"w{j}" for j in range(300)]) for i in range(30)]
     texts += ["seen only twice in all"] * 2
-    chance, states = plain_tree(texts)
+    chance, states = plain_tree(texts, depth)
     names = {w for x in texts for w in x.split()} | {"END", "never"}
-    assert {1, 2, 3} == set(map(len, states))
+    assert set(range(1, depth + 1)) == set(map(len, states))
     for context in states:
         assert sum(chance(context, w) for w in names) == pytest.approx(1, abs=1e-6)
     asked = [*texts[:2], *texts[40:50], "seen only twice in all", "only twice never in all", "a b never", ""]
     training = spark.createDataFrame([(x,) for x in texts], "text string")
     df = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
-    for share in (1e-6, 0.01, 1.0):
-        got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(df, training, common_share=share, sequence_share=share).collect()}
+    for share in shares:
+        got = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(df, training, depth=depth, common_share=share, sequence_share=share).collect()}
         for i, x in enumerate(asked):
             words = [*x.split(), "END"]
-            assert got[i] == pytest.approx(sum(np.log10(chance(tuple(words[max(0, j - 3):j]), w)) for j, w in enumerate(words)))
+            assert got[i] == pytest.approx(sum(np.log10(chance(tuple(words[max(0, j - depth):j]), w)) for j, w in enumerate(words)))
