@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from marketframe.llm import jobs
+from marketframe.llm import components, jobs
+from marketframe.llm.common import durable
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -162,3 +163,17 @@ def test_benchmark_matches(spark, root):
         best = sorted((-score, doc_id) for doc_id, score in scores.items() if score > 0)[:20]
         expected += [(f"item-{i}", rank, doc_id, -score) for rank, (score, doc_id) in enumerate(best, 1)]
     assert rows(jobs.benchmark_matches(spark, root), "item_id", "rank", "doc_id", "score") == expected
+
+
+def test_links_are_not_gathered_on_the_driver(spark, monkeypatch, capsys):
+    """Every pass over a graph joins its tables where they are, however small they are."""
+    def explained(df):
+        df.explain()
+        return durable(df)
+
+    monkeypatch.setattr(components, "durable", explained)
+    links = spark.createDataFrame([(1, 2), (3, 2), (7, 8), (8, 9)], "src long, dst long")
+    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    plans = capsys.readouterr().out
+    assert found == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 7}
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
