@@ -35,13 +35,15 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_partitioned(df: DataFrame, root: str, partition_cols: list[str], sort_cols: list[str] | None = None,
-                      spread_by: list[str] | None = None) -> None:
+                      spread_by: list[str] | None = None, keep_others: bool = True) -> None:
     """Overwrite only the partitions present in ``df`` below ``root``.
 
     Rows are clustered by the partition columns so each partition gets one file, and
     sorted inside it, so a rerun over the same input writes the same rows in the same
     order. Other partitions keep their files untouched (dynamic partition overwrite).
     A few large partitions can be dealt over all tasks by the columns ``spread_by``.
+    Without ``keep_others`` all of ``root`` is replaced, which is faster if there are many
+    partitions, since they need not be moved into place one by one.
     """
     # A stated count keeps adaptive execution from writing all folders in one task.
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +52,7 @@ def write_partitioned(df: DataFrame, root: str, partition_cols: list[str], sort_
         out = out.sortWithinPartitions(*partition_cols, *sort_cols)
     (
         out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy(*partition_cols)
         .parquet(root)
     )

@@ -1,11 +1,12 @@
 """Files the live price snapshots in a tick archive that the daily jobs can read.
 
-The archive is partitioned by asset class, ticker and day. Each micro-batch adds files of its
-own to the days it has ticks of, so late ticks join what is there, and a retried batch
-replaces only what its first try wrote.
+The archive is partitioned by micro-batch, asset class, day and ticker. So late ticks join the
+days that are there, and a retried batch replaces only what its first try wrote. Tickers come
+last since they are many: each adds one folder to a day, and no folders of years and months.
 
 A message may be delivered again at any time. It then has the same text and so the same
-time, so a batch is compared only with the archived ticks of its own days.
+time, so a batch is compared only with the earlier deliveries of its own days. These have a
+table of a few files a day, as the archive has one for each ticker.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from marketframe.streaming.price_alerts import run_batches
 
 DAY = ["year", "month", "day"]
 # The folder has the start of the symbol: file systems limit the length of names.
-_FOLDERS = ["asset_class", "ticker", *DAY, "batch"]
+_FOLDERS = ["asset_class", *DAY, "ticker"]
 _TICKER_CHARS = 50
 _SCHEMA = (
     "time timestamp, symbol string, exchange string, price double, volume long, delivery string, "
-    "asset_class string, ticker string, year string, month string, day string, batch long"
+    "batch long, asset_class string, year string, month string, day string, ticker string"
 )
+_DELIVERIES = "delivery string, batch long, year string, month string, day string"
 
 
 def archive_rows(decoded: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def _stored(spark: SparkSession, out_root: str) -> DataFrame:
 
 def create_archive(spark: SparkSession, out_root: str) -> None:
     """Make an empty archive, or leave one that is there as it is."""
-    spark.createDataFrame([], _SCHEMA).write.mode("append").partitionBy(*_FOLDERS).parquet(f"{out_root}/ticks")
+    spark.createDataFrame([], _SCHEMA).write.mode("append").partitionBy("batch", *_FOLDERS).parquet(f"{out_root}/ticks")
 
 
 def file_batch(batch: DataFrame, number: int, out_root: str) -> None:
@@ -63,9 +65,11 @@ def file_batch(batch: DataFrame, number: int, out_root: str) -> None:
     days = [tuple(r) for r in new.select(*DAY).distinct().collect()]  # as many as the batch has days
     if days:
         same_day = F.concat_ws("-", *DAY).isin(["-".join(d) for d in days])
-        known = _stored(batch.sparkSession, out_root).where(same_day & (F.col("batch") < number)).select("delivery")
-        rows = new.join(known, "delivery", "left_anti").withColumn("batch", F.lit(number).cast("long"))
-        write_partitioned(rows, f"{out_root}/ticks", _FOLDERS, ["time"])
+        seen = new.select("delivery", *DAY).hint("rebalance", *DAY)
+        seen.write.mode("overwrite").partitionBy(*DAY).parquet(f"{out_root}/deliveries/batch={number}")
+        known = batch.sparkSession.read.schema(_DELIVERIES).parquet(f"{out_root}/deliveries").where(same_day & (F.col("batch") < number))
+        rows = new.join(known.select("delivery"), "delivery", "left_anti")
+        write_partitioned(rows, f"{out_root}/ticks/batch={number}", _FOLDERS, ["time"], keep_others=False)
     new.unpersist()
     decoded.unpersist()
 
@@ -73,7 +77,8 @@ def file_batch(batch: DataFrame, number: int, out_root: str) -> None:
 def run_tick_archive(spark: SparkSession, ticks: DataFrame, out_root: str, checkpoint_root: str, available_now: bool = True):
     """Start the query that files a stream of tick messages in ``<out_root>/ticks``.
 
-    Undecodable messages go to ``<out_root>/quarantine``. After a stop, it goes on where it was.
+    What was delivered is noted in ``<out_root>/deliveries``, and undecodable messages go to
+    ``<out_root>/quarantine``. After a stop, it goes on where it was.
     """
     create_archive(spark, out_root)
     return run_batches(ticks, lambda batch, number: file_batch(batch, number, out_root), f"{checkpoint_root}/tick_archive", available_now, "1 minute")

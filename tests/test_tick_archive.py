@@ -58,3 +58,14 @@ def test_a_retried_batch_changes_nothing(spark):
     for number, rows in ((1, ROWS[5:]), (2, ROWS[2:5]), (2, ROWS[2:5]), (3, ROWS[:2])):
         tick_archive.file_batch(spark.createDataFrame(rows, schemas.TICK_MESSAGES), number, out)
     assert _archived(spark, out) == WANT
+
+
+def test_tickers_of_a_day_share_its_folder(spark):
+    """So a batch makes one folder for each ticker and day, not one at every level."""
+    out = new_run_folder(spark, "archive_test")
+    tick_archive.create_archive(spark, out)
+    rows = [_message(i, 0, symbol, price=1.0) for i, symbol in enumerate(("AAA", "BBB", "CCC"))]
+    tick_archive.file_batch(spark.createDataFrame(rows, schemas.TICK_MESSAGES), 1, out)
+    files = spark.read.parquet(f"{out}/ticks").inputFiles()
+    assert len(files) == 3
+    assert len({f.rsplit("/", 2)[0] for f in files}) == 1
