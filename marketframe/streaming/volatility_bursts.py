@@ -51,6 +51,17 @@ class BurstWindows:
         at = F.timestamp_micros("t")
         return prices.select("symbol", F.window(at, f"{self.size_s} seconds", f"{self.slide_s} seconds").alias("window")).distinct()
 
+    def _candidates(self, prices: DataFrame, touched: DataFrame, staged: DataFrame) -> DataFrame:
+        """The ``touched`` windows that pass the gate (``valid``), and those below it that were ``staged`` before.
+
+        All windows are worked out once, and only then parted.
+        """
+        stats = vol.window_stats(prices.withColumn("at", F.timestamp_micros("t")), "at", self.size_s, self.slide_s, only=touched)
+        gate = vol.burst_gate(stats, self.min_ticks, self.threshold)
+        windows = vol.burst_records(stats.withColumn("valid", gate), extra=["valid"], gated=False)
+        known = windows.join(staged.withColumn("staged", F.lit(True)), ["symbol", "window_start_ms"], "left")
+        return known.where(F.col("valid") | (~F.col("valid") & F.col("staged"))).select(*windows.columns)
+
     def take(self, prices: DataFrame, number: int, until: int | None = None) -> DataFrame:
         """Take in a batch of prices; returns the changed bursts.
 
@@ -71,15 +82,11 @@ class BurstWindows:
             touched = self._placed(recent).where((end > since + size_us) & (end <= self.clock))
         else:
             touched = self._placed(recent.where(F.col("batch") == number))
-        stats = vol.window_stats(recent.withColumn("at", F.timestamp_micros("t")), "at", self.size_s, self.slide_s, only=touched)
-        gate = vol.burst_gate(stats, self.min_ticks, self.threshold)
-        passed = vol.burst_records(stats.withColumn("valid", gate), extra=["valid"], gated=False)
-        # Windows below the gate matter only if they were above it before.
         staged = self.ledger.candidates.read(since).where(F.col("batch") < number).select("symbol", "window_start_ms").distinct()
-        void = passed.where("not valid").join(staged, ["symbol", "window_start_ms"], "left_semi")
-        text = burst_text(F.col("symbol"), F.col("std_dev"), F.col("price_count"), F.col("mean_price"))
-        changed = passed.where("valid").unionByName(void).select(
-            "*", (F.col("window_end_ms") * 1000).alias("t"), text.alias("text"), F.unix_millis(F.current_timestamp()).alias("alert_ts_ms"),
+        changed = self._candidates(recent, touched, staged).select(
+            "*", (F.col("window_end_ms") * 1000).alias("t"),
+            burst_text(F.col("symbol"), F.col("std_dev"), F.col("price_count"), F.col("mean_price")).alias("text"),
+            F.unix_millis(F.current_timestamp()).alias("alert_ts_ms"),
         )
         return self.ledger.take(changed, number)
 

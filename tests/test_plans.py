@@ -53,3 +53,15 @@ def test_each_message_is_parsed_once(spark, small):
 
     text = plan(alert_jobs.rule_hits(spark, small))
     assert text.count("StructField(event_type") == 1
+
+
+def test_burst_windows_are_worked_out_once(spark):
+    """Those that pass the gate and those that no longer do come from one aggregation."""
+    from marketframe.sources.sinks import new_run_folder
+    from marketframe.streaming import volatility_bursts as vb
+
+    windows = vb.BurstWindows(spark, new_run_folder(spark, "burst_plan_test"), by_arrival=False)
+    plans, take = [], windows.ledger.take
+    windows.ledger.take = lambda changed, number: plans.append(plan(changed)) or take(changed, number)
+    windows.take(spark.createDataFrame([("AAA", 0, 1.0)], "symbol string, t long, price double"), 1)
+    assert plans[0].count("partial_stddev_pop") == 1
