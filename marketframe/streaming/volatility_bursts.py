@@ -91,6 +91,14 @@ class BurstWindows:
         return self.ledger.take(changed, number)
 
 
+def tick_prices(messages: DataFrame, time_col: str = "event_time") -> DataFrame:
+    """``symbol``, time ``t`` in microseconds and ``price`` of each price snapshot that has a price."""
+    ticks = msg.flatten_ticks(msg.envelopes(messages))
+    # A filter on the price would be pushed below the decoding, and each payload decoded twice.
+    price = F.explode(F.array_compact(F.array("price")))
+    return ticks.select("symbol", F.unix_micros(F.col(time_col)).alias("t"), price.alias("price"))
+
+
 def run_volatility_bursts(spark: SparkSession, ticks: DataFrame, out_root: str, checkpoint_root: str,
                           chat_id: str | None = None, time_col: str = "event_time", cooldown_ms: int = vol.BURST_COOLDOWN_MS,
                           available_now: bool = True, console: bool = False, past: DataFrame | None = None,
@@ -106,9 +114,7 @@ def run_volatility_bursts(spark: SparkSession, ticks: DataFrame, out_root: str,
     newest = [0]
 
     def take(batch: DataFrame, number: int, until: int | None = None) -> None:
-        found = msg.flatten_ticks(msg.envelopes(batch)).where("price is not null")
-        prices = found.select("symbol", F.unix_micros(F.col(time_col)).alias("t"), "price")
-        changes = windows.take(prices, number, until)
+        changes = windows.take(tick_prices(batch, time_col), number, until)
         publish(changes, out_root, "burst", ob.burst_alert_id(), chat_id, console, number)
         newest[0] = number
 

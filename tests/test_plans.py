@@ -55,6 +55,14 @@ def test_each_message_is_parsed_once(spark, small):
     assert text.count("StructField(event_type") == 1
 
 
+def test_each_payload_is_decoded_once_for_bursts(spark, small):
+    from marketframe.plans import alert_jobs
+    from marketframe.streaming import volatility_bursts as vb
+
+    text = plan(vb.tick_prices(alert_jobs.tick_messages(spark, small)))
+    assert text.count("from_json(MapType(") == 1
+
+
 def test_burst_windows_are_worked_out_once(spark):
     """Those that pass the gate and those that no longer do come from one aggregation."""
     from marketframe.sources.sinks import new_run_folder
